@@ -43,7 +43,7 @@ def with_calendar_week(df, date_col: str = "date"):
 
 def parse_trade_date(text: Column | str) -> Column:
     """ISO ``yyyy-MM-dd`` text to a date; anything else is null."""
-    return F.try_to_date(_col(text), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(_col(text), "yyyy-MM-dd")
 
 
 def format_as_of(date: Column | str) -> Column:
@@ -53,4 +53,4 @@ def format_as_of(date: Column | str) -> Column:
 
 def parse_as_of(text: Column | str) -> Column:
     """Inverse of :func:`format_as_of`."""
-    return F.try_to_date(_col(text), F.lit("dd/MM/yyyy"))
+    return F.try_to_date(_col(text), "dd/MM/yyyy")

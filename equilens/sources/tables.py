@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from equilens.schemas import TABLES
@@ -23,3 +25,32 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Snapshot a table as Parquet; ``overwrite`` replaces what is at ``path``."""
     df.write.mode(mode).parquet(path)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def publish_table(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the Parquet table at ``path`` so no reader sees a partial write.
+
+    The rows are first written to a new sibling folder; only a complete write
+    is renamed into place.  A table already at ``path`` is renamed aside (to
+    ``<path>.replaced-<id>``) rather than deleted, so the previous version
+    stays recoverable.  This also allows replacing a table the plan reads.
+    """
+    spark = df.sparkSession
+    token = uuid.uuid4().hex
+    staging = f"{path.rstrip('/')}.staging-{token}"
+    df.write.parquet(staging)
+    target, fs = _hadoop_path(spark, path)
+    staged, _ = _hadoop_path(spark, staging)
+    if fs.exists(target):
+        aside, _ = _hadoop_path(spark, f"{path.rstrip('/')}.replaced-{token}")
+        if not fs.rename(target, aside):
+            raise OSError(f"could not move the previous table at {path} aside")
+    if not fs.rename(staged, target):
+        raise OSError(f"could not publish the new table at {path}")
+    return path
