@@ -179,13 +179,20 @@ def earnings_rows(chosen: DataFrame, parts: DataFrame) -> DataFrame:
     return rows.select("stock_name", "row_pos", *[F.get("cells", i).alias(c) for i, c in enumerate(EARNINGS_COLUMNS)])
 
 
-def extract_earnings(chosen: DataFrame, parts: DataFrame) -> DataFrame:
-    """Quarterly earnings, the first row per (stock, quarter) in page order."""
+def first_earnings(chosen: DataFrame, parts: DataFrame) -> DataFrame:
+    """The first grid row per (stock, quarter) in page order, with its ``row_pos``."""
     rows = earnings_rows(chosen, parts)
     first = rows.groupBy("stock_name", "quarter").agg(
-        F.min_by(F.struct(*EARNINGS_COLUMNS[1:]), F.col("row_pos")).alias("r")
+        F.min_by(F.struct("row_pos", *EARNINGS_COLUMNS[1:]), F.col("row_pos")).alias("r")
+    )
+    return first.select(
+        "stock_name", "quarter", *[F.col(f"r.{c}").alias(c) for c in EARNINGS_COLUMNS[1:]], F.col("r.row_pos").alias("row_pos")
     )
-    return first.select("stock_name", "quarter", *[F.col(f"r.{c}").alias(c) for c in EARNINGS_COLUMNS[1:]])
+
+
+def extract_earnings(chosen: DataFrame, parts: DataFrame) -> DataFrame:
+    """Quarterly earnings, the first row per (stock, quarter) in page order."""
+    return first_earnings(chosen, parts).drop("row_pos")
 
 
 def earnings_amounts(earnings: DataFrame) -> DataFrame:
@@ -226,15 +233,43 @@ def ownership_long(cells: DataFrame) -> DataFrame:
     return cells.select("stock_name", "owner", "quarter", "percentage")
 
 
-def ownership_table(cells: DataFrame) -> DataFrame:
-    """One row per (stock, quarter) with one column per owner type; other owners are dropped."""
+def ownership_wide(cells: DataFrame) -> DataFrame:
+    """Pivoted ownership with ``quarter_pos``, the quarter's column position on the page."""
     key = remove_spaces(F.col("owner"))
     order = F.struct("row_pos", "cell_pos")
     aggs = [F.min_by(F.col("percentage"), F.when(key == text, order)).alias(name) for name, text in OWNER_COLUMNS]
-    wide = cells.groupBy("stock_name", "quarter").agg(*aggs)
+    wide = cells.groupBy("stock_name", "quarter").agg(*aggs, F.min("cell_pos").alias("quarter_pos"))
     return wide.select(
-        F.col("stock_name").alias("StockName"), F.col("quarter").alias("Quarter"), *[name for name, _ in OWNER_COLUMNS]
+        F.col("stock_name").alias("StockName"),
+        F.col("quarter").alias("Quarter"),
+        *[name for name, _ in OWNER_COLUMNS],
+        "quarter_pos",
+    )
+
+
+def ownership_table(cells: DataFrame) -> DataFrame:
+    """One row per (stock, quarter) with one column per owner type; other owners are dropped."""
+    return ownership_wide(cells).drop("quarter_pos")
+
+
+def stock_profiles(summary: DataFrame, earnings: DataFrame, ownership: DataFrame, bounds: DataFrame) -> DataFrame:
+    """One row per summarised stock: dashboard metrics, earnings and ownership lists, chart bounds.
+
+    ``earnings`` carries ``row_pos`` and ``ownership`` carries ``quarter_pos``
+    so the lists keep page order.  Each list is per stock and bounded by the
+    quarters one page shows, so collecting it never gathers an unbounded group.
+    """
+    quarters = earnings.groupBy(F.col("stock_name").alias("STOCK")).agg(
+        F.sort_array(F.collect_list(F.struct("row_pos", *EARNINGS_COLUMNS))).alias("e")
+    )
+    quarters = quarters.select("STOCK", F.transform("e", lambda x: x.dropFields("row_pos")).alias("earnings"))
+    owners = ownership.groupBy(F.col("StockName").alias("STOCK")).agg(
+        F.sort_array(F.collect_list(F.struct("quarter_pos", "Quarter", *[n for n, _ in OWNER_COLUMNS]))).alias("o")
     )
+    owners = owners.select("STOCK", F.transform("o", lambda x: x.dropFields("quarter_pos")).alias("ownership"))
+    chart = bounds.select(F.col("stock").alias("STOCK"), "min_close", "max_close", "max_volume", "volume_axis_max")
+    base = serving_view(summary, SUMMARY_VIEW)
+    return base.join(quarters, "STOCK", "left").join(owners, "STOCK", "left").join(chart, "STOCK", "left")
 
 
 # -- serving views -----------------------------------------------------------

@@ -1,9 +1,9 @@
 """Daily bars to Sunday-start weekly bars, and the per-stock weekly indicators.
 
-Plan shape: the weekly roll-up is one hash aggregate on
-``(stock, current_year, current_week_of_year)`` with map-side partial
+Plan shape: the weekly roll-up is two hash aggregates keyed by
+``(stock, current_year, current_week_of_year[, date])`` with map-side partial
 aggregation, so a stock holding a large share of the daily rows is spread over
-its many weeks and pre-reduced before the shuffle.  The indicator windows then
+its many weeks and pre-reduced before each shuffle.  The indicator windows then
 partition the (much smaller) weekly rows by stock; a stock has at most 54
 weekly rows per calendar year, so no window partition grows with the number of
 daily rows or with repeated loads.
@@ -49,15 +49,27 @@ def _week_close(close: Column) -> Column:
 def weekly_bars(bars: DataFrame) -> DataFrame:
     """One bar per stock and Sunday-start week: first open, max high, min low, last close.
 
-    Repeated daily rows cannot change a min, max, min_by or max_by, so the
-    collapse of equal rows needs no separate distinct (and no extra shuffle).
+    Two hash aggregates with primitive buffers.  Per (stock, week, date): the
+    smallest open and largest close (nulls ignored, null only if all are null),
+    highest high, lowest low.  Per (stock, week): the open of the earliest day
+    and the close of the latest day (``min_by``/``max_by`` on the date, which is
+    unique after the first step), the week's high and low.  Both steps combine
+    rows map-side before their shuffle, so repeated copies of a row never reach
+    one reducer together, and neither step sorts.  Repeated daily rows cannot
+    change a min, max, min_by or max_by, so no separate distinct is needed.
     """
     days = with_calendar_week(bars.select(*PRICE_KEYS))
-    return days.groupBy(*WEEK_KEYS).agg(
-        _week_open(F.col("open")).alias("week_open"),
-        F.max("high").alias("week_high"),
-        F.min("low").alias("week_low"),
-        _week_close(F.col("close")).alias("week_close"),
+    per_day = days.groupBy(*WEEK_KEYS, "date").agg(
+        F.min("open").alias("day_open"),
+        F.max("high").alias("day_high"),
+        F.min("low").alias("day_low"),
+        F.max("close").alias("day_close"),
+    )
+    return per_day.groupBy(*WEEK_KEYS).agg(
+        F.min_by("day_open", "date").alias("week_open"),
+        F.max("day_high").alias("week_high"),
+        F.min("day_low").alias("week_low"),
+        F.max_by("day_close", "date").alias("week_close"),
     )
 
 

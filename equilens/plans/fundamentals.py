@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equilens.operators import dashboard
 from equilens.operators import fundamentals as fx
 from equilens.operators import page_progress
 from equilens.operators.html_pages import PAGE_PARTS, page_parts
@@ -28,6 +29,15 @@ def _parts(spark: SparkSession, source_dir: str) -> DataFrame:
     return page_parts(read_table(spark, source_dir, "stock_pages"))
 
 
+def _parts_once(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parsed parts checkpointed to the shared checkpoint folder.
+
+    Page choice and extraction both read the parts; without the checkpoint
+    each branch would run the Python parse over every page again.
+    """
+    return _parts(spark, source_dir).checkpoint(eager=True)
+
+
 def _chosen(spark: SparkSession, source_dir: str, parts: DataFrame) -> DataFrame:
     return fx.chosen_pages(fx.resolve_pages(_universe(spark, source_dir), parts))
 
@@ -61,13 +71,13 @@ def summary_label_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def extract_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-stock summary of the 22 fundamentals metrics."""
-    parts = _parts(spark, source_dir)
+    parts = _parts_once(spark, source_dir)
     return fx.extract_summary(_chosen(spark, source_dir, parts), parts)
 
 
 def extract_earnings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarterly earnings per stock."""
-    parts = _parts(spark, source_dir)
+    parts = _parts_once(spark, source_dir)
     return fx.extract_earnings(_chosen(spark, source_dir, parts), parts)
 
 
@@ -78,13 +88,13 @@ def earnings_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ownership_long(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ownership grid cells as (owner, quarter, percentage) rows."""
-    parts = _parts(spark, source_dir)
+    parts = _parts_once(spark, source_dir)
     return fx.ownership_long(fx.ownership_cells(_chosen(spark, source_dir, parts), parts))
 
 
 def ownership_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ownership pivoted to one column per owner type."""
-    parts = _parts(spark, source_dir)
+    parts = _parts_once(spark, source_dir)
     return fx.ownership_table(fx.ownership_cells(_chosen(spark, source_dir, parts), parts))
 
 
@@ -122,6 +132,18 @@ def stock_ownership_drilldown(spark: SparkSession, source_dir: str, stock: str |
     return fx.complete_rows(view.where(F.col("STOCK") == _stock_or_first_listed(spark, source_dir, stock)))
 
 
+def stock_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every summarised stock's metrics, earnings, ownership and chart bounds in one row."""
+    parts = _parts_once(spark, source_dir)
+    chosen = _chosen(spark, source_dir, parts)
+    return fx.stock_profiles(
+        fx.extract_summary(chosen, parts),
+        fx.first_earnings(chosen, parts),
+        fx.ownership_wide(fx.ownership_cells(chosen, parts)),
+        dashboard.price_bounds(read_table(spark, source_dir, "daily_prices")),
+    )
+
+
 def last_loaded_stock(spark: SparkSession, source_dir: str) -> DataFrame:
     """The greatest symbol with a usable page."""
     return page_progress.last_loaded_stock(_universe(spark, source_dir), _parts(spark, source_dir))

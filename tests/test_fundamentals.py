@@ -205,3 +205,20 @@ def test_load_jobs_write_the_same_tables(spark, sf_dir, scratch):
     for name in ("summary", "earnings", "ownership"):
         assert_same_bag(rows(spark.read.parquet(plain[name].path)), rows(spark.read.parquet(batched[name].path)))
     assert_same_bag(rows(spark.read.parquet(plain["summary"].path)), rows(jobs.extract_summary(spark, sf_dir)))
+
+
+def test_stock_profile_gathers_the_separate_tables(spark, sf_dir):
+    profile = {r.STOCK: r for r in jobs.stock_profile(spark, sf_dir).collect()}
+    summary = {r.STOCK: r for r in jobs.summary_view(spark, sf_dir).collect()}
+    assert set(profile) == set(summary)
+    earnings = rows(jobs.extract_earnings(spark, sf_dir))
+    ownership = rows(jobs.ownership_table(spark, sf_dir))
+    flat_e = [(s, *tuple(q)) for s, r in profile.items() for q in (r.earnings or [])]
+    flat_o = [(s, *tuple(q)) for s, r in profile.items() for q in (r.ownership or [])]
+    assert_same_bag(flat_e, earnings)
+    assert_same_bag(flat_o, ownership)
+    for stock, r in profile.items():
+        assert tuple(r[:15]) == tuple(summary[stock])
+        if r.earnings:
+            page_quarters = [q.quarter for q in r.earnings]
+            assert len(page_quarters) == len(set(page_quarters))
