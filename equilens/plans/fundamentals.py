@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from equilens.operators import dashboard
 from equilens.operators import fundamentals as fx
 from equilens.operators import page_progress
+from equilens.operators.columns import dedupe_by_key
 from equilens.operators.html_pages import PAGE_PARTS, page_parts
 from equilens.operators.ordering import with_sequence
 from equilens.session import shared_path
@@ -236,7 +237,7 @@ def load_fundamentals_batched(
         appended = spark.read.parquet(staged)
         keys = TABLE_KEYS[name]
         columns = [c for c in df.columns if c not in ("load_seq", "batch_no")]
-        best = appended.groupBy(*keys).agg(F.min_by(F.struct(*columns), F.col("load_seq")).alias("r"))
+        best = dedupe_by_key(appended, keys, ["load_seq", "batch_no"]).select(*columns)
         written[name] = f"{target_root}/{name}"
-        write_parquet(best.select(*[F.col(f"r.{c}").alias(c) for c in columns]), written[name])
+        write_parquet(best, written[name])
     return _status(spark, written)

@@ -38,6 +38,7 @@ def spark(scratch):
         app_name="equilens-tests",
         shuffle_partitions=8,
         checkpoint_dir=f"{scratch}/checkpoints",
+        extra_conf={"spark.sql.warehouse.dir": f"{scratch}/warehouse"},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
