@@ -1,12 +1,12 @@
 """Daily bars to Sunday-start weekly bars, and the per-stock weekly indicators.
 
-Plan shape: the weekly roll-up is two hash aggregates keyed by
-``(stock, current_year, current_week_of_year[, date])`` with map-side partial
-aggregation, so a stock holding a large share of the daily rows is spread over
-its many weeks and pre-reduced before each shuffle.  The indicator windows then
-partition the (much smaller) weekly rows by stock; a stock has at most 54
-weekly rows per calendar year, so no window partition grows with the number of
-daily rows or with repeated loads.
+Plan shape: daily rows are first combined per ``(stock, date)`` by a hash
+aggregate with map-side partial aggregation, so repeated copies of a row, or a
+stock holding a large share of all rows, are reduced before the first shuffle.
+What is left has one row per stock and trading day, so a stock's share is
+bounded by the calendar, not by the data volume; those rows are hash
+partitioned by stock once, and the weekly aggregate and every indicator window
+run inside that partitioning without another shuffle.
 """
 
 from __future__ import annotations
@@ -49,23 +49,24 @@ def _week_close(close: Column) -> Column:
 def weekly_bars(bars: DataFrame) -> DataFrame:
     """One bar per stock and Sunday-start week: first open, max high, min low, last close.
 
-    Two hash aggregates with primitive buffers.  Per (stock, week, date): the
-    smallest open and largest close (nulls ignored, null only if all are null),
-    highest high, lowest low.  Per (stock, week): the open of the earliest day
-    and the close of the latest day (``min_by``/``max_by`` on the date, which is
-    unique after the first step), the week's high and low.  Both steps combine
-    rows map-side before their shuffle, so repeated copies of a row never reach
-    one reducer together, and neither step sorts.  Repeated daily rows cannot
-    change a min, max, min_by or max_by, so no separate distinct is needed.
+    Two hash aggregates with primitive buffers.  Per (stock, date): the
+    smallest open and largest close (nulls ignored, null only if all are
+    null), highest high, lowest low; this step combines rows map-side, so
+    repeated daily rows collapse before any shuffle.  The day rows are then
+    partitioned by stock (at most one row per stock and calendar day), and per
+    (stock, week) the open of the earliest day and the close of the latest day
+    (``min_by``/``max_by`` on the date, unique after the first step) and the
+    week's high and low are taken without a further exchange.  The result
+    stays partitioned by stock, which the indicator windows reuse.
     """
-    days = with_calendar_week(bars.select(*PRICE_KEYS))
-    per_day = days.groupBy(*WEEK_KEYS, "date").agg(
+    per_day = bars.select(*PRICE_KEYS).groupBy("stock", "date").agg(
         F.min("open").alias("day_open"),
         F.max("high").alias("day_high"),
         F.min("low").alias("day_low"),
         F.max("close").alias("day_close"),
     )
-    return per_day.groupBy(*WEEK_KEYS).agg(
+    by_stock = with_calendar_week(per_day).repartition("stock")
+    return by_stock.groupBy(*WEEK_KEYS).agg(
         F.min_by("day_open", "date").alias("week_open"),
         F.max("day_high").alias("week_high"),
         F.min("day_low").alias("week_low"),

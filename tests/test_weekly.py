@@ -122,3 +122,14 @@ def test_screen_plan_has_no_python_and_pushes_date_filter(spark, sf_dir):
     plan = screens.weekly_screen(jobs._bars(spark, sf_dir), "2022-06-15")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "PushedFilters" in plan and "LessThanOrEqual(date" in plan
+
+
+def test_screen_plan_combines_days_before_shuffling_and_shuffles_stock_once(spark, sf_dir):
+    plan = screens.weekly_screen(jobs._bars(spark, sf_dir), "2022-06-15")._jdf.queryExecution().executedPlan().toString()
+    # Repeated daily rows are reduced map-side before the first exchange.
+    assert "partial_min(open" in plan and "partial_max(close" in plan
+    # One exchange to combine days, one to group by stock, one for the final sort;
+    # the weekly aggregate and the indicator windows reuse the stock partitioning.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange rangepartitioning") == 1
+    assert "SortAggregate" not in plan
