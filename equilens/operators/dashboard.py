@@ -40,29 +40,36 @@ def price_bounds(bars: DataFrame) -> DataFrame:
 def price_data_quality(bars: DataFrame) -> DataFrame:
     """Per-stock checks: repeated, conflicting, null and zero-volume rows and the date span.
 
-    Two aggregation levels: (stock, date) first, which spreads a heavy stock
-    over its dates, then stock, which only sees one row per trading day.
+    Exact copies are combined first by a hash aggregate with map-side partial
+    aggregation, so a row repeated any number of times costs one row before
+    the first shuffle.  The distinct rows are then partitioned by stock once,
+    and the per-(stock, date) and per-stock aggregates (including the distinct
+    count of price tuples) run inside that partitioning without another
+    exchange.  Nulls compare equal throughout, as in a distinct count of rows.
     """
     prices4 = ["open", "high", "low", "close"]
+    all_cols = ["stock", "date", *prices4, "adj_close", "volume"]
     any_price_null = F.greatest(*[F.col(c).isNull().cast("int") for c in prices4])
     bad_range = (F.col("high") < F.col("low")) | (F.col("low") <= 0)
-    per_day = bars.groupBy("stock", "date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct("open", "high", "low", "close", "adj_close", "volume")).alias("distinct_rows"),
+    copies = F.col("copies")
+    exact = bars.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("copies")).repartition("stock")
+    per_day = exact.groupBy("stock", "date").agg(
+        F.sum(copies).alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
         F.count_distinct(F.struct(*prices4)).alias("variants"),
-        F.sum(any_price_null).alias("null_price_rows"),
-        F.count(F.when(F.col("volume") == 0, 1)).alias("zero_volume_rows"),
-        F.count(F.when(F.col("volume").isNull(), 1)).alias("null_volume_rows"),
-        F.count(F.when(bad_range, 1)).alias("bad_range_rows"),
+        F.sum(any_price_null * copies).alias("null_price_rows"),
+        F.sum(F.when(F.col("volume") == 0, copies)).alias("zero_volume_rows"),
+        F.sum(F.when(F.col("volume").isNull(), copies)).alias("null_volume_rows"),
+        F.sum(F.when(bad_range, copies)).alias("bad_range_rows"),
     )
     per_stock = per_day.groupBy("stock").agg(
         F.sum("rows").alias("rows"),
         F.sum("distinct_rows").alias("distinct_rows"),
         F.count(F.when(F.col("variants") > 1, 1)).alias("conflicting_dates"),
-        F.sum("null_price_rows").alias("null_price_rows"),
-        F.sum("zero_volume_rows").alias("zero_volume_rows"),
-        F.sum("null_volume_rows").alias("null_volume_rows"),
-        F.sum("bad_range_rows").alias("bad_range_rows"),
+        *[
+            F.coalesce(F.sum(c), F.lit(0)).alias(c)
+            for c in ["null_price_rows", "zero_volume_rows", "null_volume_rows", "bad_range_rows"]
+        ],
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
