@@ -8,6 +8,8 @@ for each output table) and derive all tables from that copy.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from equilens.operators.columns import dedupe_by_key
 from equilens.operators.html_pages import PAGE_PARTS, page_parts
 from equilens.operators.ordering import with_sequence
 from equilens.session import shared_path
-from equilens.sources.tables import read_table, table_path, write_parquet
+from equilens.sources.tables import read_table, table_path, write_parquet, write_tables
 from equilens.sources.universe import scan_universe
 
 
@@ -189,11 +191,9 @@ def load_fundamentals(spark: SparkSession, source_dir: str, target_root: str | N
     parsed_path = f"{target_root}/_parsed_pages"
     write_parquet(_parts(spark, source_dir), parsed_path)
     parts = spark.read.schema(PAGE_PARTS).parquet(parsed_path)
-    written = {}
-    for name, df in extract_all(spark, _universe(spark, source_dir), parts).items():
-        written[name] = f"{target_root}/{name}"
-        write_parquet(df, written[name])
-    return _status(spark, written)
+    outputs = extract_all(spark, _universe(spark, source_dir), parts)
+    writers = {name: (lambda path, df=df: write_parquet(df, path)) for name, df in outputs.items()}
+    return _status(spark, write_tables(writers, target_root))
 
 
 # Keys that identify one row of each fundamentals table, for the post-append dedupe.
@@ -230,14 +230,17 @@ def load_fundamentals_batched(
             chosen.select(F.col("stock_name").alias("StockName"), "load_seq", "batch_no"), "StockName"
         ),
     }
-    written = {}
-    for name, df in outputs.items():
-        staged = f"{target_root}/_appended/{name}"
-        df.write.mode("append").partitionBy("batch_no").parquet(staged)
-        appended = spark.read.parquet(staged)
-        keys = TABLE_KEYS[name]
-        columns = [c for c in df.columns if c not in ("load_seq", "batch_no")]
-        best = dedupe_by_key(appended, keys, ["load_seq", "batch_no"]).select(*columns)
-        written[name] = f"{target_root}/{name}"
-        write_parquet(best, written[name])
-    return _status(spark, written)
+
+    def append_then_dedupe(name: str, df: DataFrame) -> Callable[[str], None]:
+        def write(path: str) -> None:
+            staged = f"{target_root}/_appended/{name}"
+            df.write.mode("append").partitionBy("batch_no").parquet(staged)
+            appended = spark.read.parquet(staged)
+            columns = [c for c in df.columns if c not in ("load_seq", "batch_no")]
+            best = dedupe_by_key(appended, TABLE_KEYS[name], ["load_seq", "batch_no"]).select(*columns)
+            write_parquet(best, path)
+
+        return write
+
+    writers = {name: append_then_dedupe(name, df) for name, df in outputs.items()}
+    return _status(spark, write_tables(writers, target_root))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +29,24 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def write_tables(tables: dict[str, Callable[[str], None]], root: str) -> dict[str, str]:
+    """Run independent table writes concurrently; returns each table's folder under ``root``.
+
+    ``tables`` maps a table name to a function that writes that table to the
+    folder it is given.  Each write is its own Spark job submitted from its own
+    thread, so small tables do not wait for each other and a large one keeps
+    the cluster busy while the others finish.  The first failure is raised.
+    """
+    folders = {name: f"{root.rstrip('/')}/{name}" for name in tables}
+    if not tables:
+        return folders
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = [pool.submit(write, folders[name]) for name, write in tables.items()]
+        for future in futures:
+            future.result()
+    return folders
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

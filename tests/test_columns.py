@@ -1,10 +1,14 @@
-"""Generic table-shaping operators."""
+"""Generic table-shaping operators and the concurrent table writer."""
 
 from __future__ import annotations
 
+import tempfile
+
+import pytest
 from pyspark.sql import functions as F
 
 from equilens.operators import columns as C
+from equilens.sources.tables import write_tables
 
 
 def test_tag_rename_normalize_conform(spark):
@@ -36,3 +40,20 @@ def test_reset_tables_ignores_absent(spark):
     spark.range(2).write.mode("overwrite").saveAsTable("equilens_reset_probe")
     C.reset_tables(spark, ["equilens_reset_probe", "equilens_never_created"])
     assert not spark.catalog.tableExists("equilens_reset_probe")
+
+
+def test_write_tables_writes_every_table_and_raises_a_failure(spark, scratch):
+    root = tempfile.mkdtemp(dir=scratch)
+    small = spark.range(5)
+    folders = write_tables(
+        {"a": lambda path: small.write.parquet(path), "b": lambda path: small.where("id > 2").write.parquet(path)},
+        root,
+    )
+    assert sorted(r.id for r in spark.read.parquet(folders["a"]).collect()) == [0, 1, 2, 3, 4]
+    assert sorted(r.id for r in spark.read.parquet(folders["b"]).collect()) == [3, 4]
+
+    def broken(path):
+        raise ValueError("write failed")
+
+    with pytest.raises(ValueError):
+        write_tables({"c": lambda path: small.write.parquet(path), "d": broken}, root)
