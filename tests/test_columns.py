@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from equilens.operators import columns as C
+from equilens.operators.ordering import with_sequence
 from equilens.sources.tables import write_tables
 
 
@@ -57,3 +58,21 @@ def test_write_tables_writes_every_table_and_raises_a_failure(spark, scratch):
 
     with pytest.raises(ValueError):
         write_tables({"c": lambda path: small.write.parquet(path), "d": broken}, root)
+
+
+def test_with_sequence_matches_a_single_partition_row_number(spark):
+    # Unique keys spread over many input partitions, in scrambled order.
+    df = spark.range(0, 5000, numPartitions=13).select(((F.col("id") * 7919) % 5003).alias("k"), F.col("id"))
+    got = {(r.k, r.seq) for r in with_sequence(df, ["k"], "seq", start=1).collect()}
+    keys = sorted(r.k for r in df.collect())
+    assert got == {(k, i + 1) for i, k in enumerate(keys)}
+
+
+def test_with_sequence_numbers_ties_and_empty_input(spark):
+    df = spark.createDataFrame([("b", 1), ("a", 2), ("b", 3), ("a", 4), (None, 5)], ["k", "v"]).repartition(3)
+    rows_ = with_sequence(df, ["k"], "pos").collect()
+    assert sorted(r.pos for r in rows_) == [0, 1, 2, 3, 4]
+    by_pos = sorted(rows_, key=lambda r: r.pos)
+    assert [r.k for r in by_pos] == [None, "a", "a", "b", "b"]
+    empty = with_sequence(df.where("v > 10"), ["k"], "pos")
+    assert empty.count() == 0 and empty.columns == ["k", "v", "pos"]
