@@ -88,3 +88,16 @@ def test_earnings_drilldown_is_complete_view_rows_of_one_stock(spark, sf_dir):
         want = [r for r in view if r[0] == stock and all(v is not None for v in r)]
         assert_same_bag(rows(jobs.stock_earnings_drilldown(spark, sf_dir, stock)), want)
     assert rows(jobs.stock_earnings_drilldown(spark, sf_dir, "NO SUCH STOCK")) == []
+
+
+def test_ownership_view_renames_table_and_drilldown_keeps_complete_rows(spark, sf_dir):
+    table = jobs.ownership_table(spark, sf_dir)
+    view = jobs.ownership_view(spark, sf_dir)
+    assert view.columns[0] == "STOCK" and len(view.columns) == len(table.columns)
+    assert_same_bag(rows(view), rows(table))
+    view_rows = rows(view)
+    stocks = sorted({r[0] for r in view_rows})
+    assert stocks, "no ownership rows to drill into"
+    for stock in stocks:
+        want = [r for r in view_rows if r[0] == stock and all(v is not None for v in r)]
+        assert_same_bag(rows(jobs.stock_ownership_drilldown(spark, sf_dir, stock)), want)
