@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from equilens.llm import source_mix, token_blocks, weak_supervision, winnowing
+from equilens.llm import dart_minhash, language_id, source_mix, token_blocks, weak_supervision, winnowing
 from equilens.llm.common import corpus_table
 from equilens.session import shared_path
 
@@ -20,6 +20,25 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of each document, from its text, its declared language and its source."""
+    docs = corpus_table(spark, base_dir, "documents")
+    return language_id.identify_languages(docs, language_id.fit_trigram_models(docs, "doc_id", "text", "lang"))
+
+
+def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of each web page, from its text, its markup and its address."""
+    docs = corpus_table(spark, base_dir, "documents")
+    pages = language_id.page_evidence(corpus_table(spark, base_dir, "pages"))
+    models = language_id.fit_trigram_models(docs, "doc_id", "text", "lang")
+    return language_id.identify_languages(pages, models, "page_id", "text", "declared", "url")
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The class of near duplicates of each document."""
+    return dart_minhash.near_duplicate_classes(corpus_table(spark, base_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text statistics and the keep decision of the voting rules."""
     return weak_supervision.judge_quality(corpus_table(spark, base_dir, "documents"))

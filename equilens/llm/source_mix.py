@@ -203,3 +203,17 @@ def taken_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return placed.join(taken, "row", "left").select(
         F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
+
+
+def mixed_documents(docs: DataFrame, key_col: str, text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The rows of ``docs`` as often as the mix starts to read them.
+
+    For training sets of whole documents: a source's words then add up to its
+    target but for the documents at the borders of its last block.  ``key_col``
+    names the document of a row; rows with the same key count as copies.
+    """
+    placed, segments = mix_sources(docs, key_col, text_col, source_col)
+    starts = segments.where("from_word = 0").groupBy("row").agg(F.count(F.lit(1)).alias("times"))
+    times = placed.join(starts, "row").groupBy(F.col("id").alias(key_col)).agg(F.max("times").alias("times"))
+    again = F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))
+    return docs.join(times, key_col).select(*docs.columns, again.alias("_turn")).drop("_turn")

@@ -22,7 +22,7 @@ from equilens.llm.common import let, shingle_hashes, staged
 WINDOW = 10
 GRAM = 5
 #: What separates words: every ASCII character but letters and digits.
-BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
