@@ -41,7 +41,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
     docs = _keyed(docs)
     keepers = dart_minhash.near_duplicate_classes(docs, id_col=KEY).where("keeper").select(KEY)
     kept = docs.join(keepers, docs[KEY].eqNullSafe(keepers[KEY]), "left_semi")
-    return kept.dropDuplicates([KEY]).drop(KEY)
+    if not docs.groupBy(KEY).count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates([KEY])  # rows that repeat another's id and text
+    return kept.drop(KEY)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -50,24 +50,23 @@ def regions(data: np.ndarray) -> np.ndarray:
 
 
 def signature(cells: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
-    """The earliest dart of each of ``size`` coordinates, for at least one region."""
-    until = size * (math.log(size) + 4) / len(cells)
+    """The earliest dart of each of ``size`` coordinates, for at least one region.
+
+    Each region receives one dart in every unit of time; its hash gives the
+    moment and the coordinate.
+    """
+    until = size * (math.log(size) + 3) / len(cells)
     while True:
-        darts, times, throws = cells, np.zeros(len(cells)), []
-        while len(darts):
-            darts = mixed(darts + np.uint64(0xD1B54A32D192ED03))
-            # Gaps between the darts of a region are exponentially distributed.
-            times = times - np.log(((darts >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53)
-            early = times < until
-            darts, times = darts[early], times[early]
-            throws.append((times, darts))
-        when, what = (np.concatenate(x) for x in zip(*throws, strict=True))
-        order = np.lexsort((what, -when))  # the earliest is written last
-        what = what[order]
-        where = (mixed(what) % np.uint64(size)).astype(np.int64)
+        turns = np.arange(math.ceil(until), dtype=np.uint64)
+        darts = mixed((cells[:, None] + (turns + np.uint64(1)) * np.uint64(0xD1B54A32D192ED03)).ravel())
+        times = (np.tile(turns << np.uint64(32), len(cells))) | (darts >> np.uint64(32))
+        early = times < np.uint64(int(until * 2**32))
+        darts, times = darts[early], times[early]
+        darts = darts[np.argsort(times)[::-1]]  # the earliest is written last
+        where = ((darts & np.uint64(0xFFFFFFFF)) * np.uint64(size)) >> np.uint64(32)
         earliest = np.zeros(size, dtype=np.uint64)
         hit = np.zeros(size, dtype=bool)
-        earliest[where], hit[where] = what, True
+        earliest[where], hit[where] = darts, True
         if hit.all():
             return earliest
         until *= 2

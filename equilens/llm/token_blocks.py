@@ -24,6 +24,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -42,8 +43,9 @@ SAMPLE_DOCS = 2000
 SAMPLE_CHARS = 4000
 DICTIONARY_BYTES = 64 << 10
 END_ID = 1
-#: Characters that are a space to ``str.split`` but not to tokenizers, or may not be.
-UNSHARED_SPACES = re.compile("[\x1c-\x1f\x85]")
+#: Texts with characters outside this range, or what may be a special token,
+#: are encoded whole: only here is lower case all that tokenizers may normalise.
+UNUSUAL = re.compile(r"[^\t-\r\x20-\x7e\xa1-\u012f\u0131-\u017f]|<\|")
 
 BLOCKS_SCHEMA = (
     "shard int, block int, dictionary_sha256 string, doc_ids array<bigint>, "
@@ -51,44 +53,64 @@ BLOCKS_SCHEMA = (
 )
 
 
-class ChunkEncoder:
-    """Encodes texts with a tokenizer, remembering the ids of frequent words.
+def _byte_symbols() -> dict[int, int]:
+    """The character that byte-level vocabularies write for each byte.
 
-    The tokenizer must treat white space as a border that it drops, as its
-    vocabulary of word ends implies; then the ids of a text are those of its
-    space-separated chunks in order.  ``remember`` bounds the memory.
+    Bytes that print as themselves in Latin-1 stay; the others are numbered from 256 on.
+    """
+    own = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in own]
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
+class ChunkEncoder(dict):
+    """Encodes texts with a tokenizer, remembering the ids of recent words.
+
+    The tokenizer must ignore case, drop white space and write bytes as
+    ``_byte_symbols`` does; then the ids of a text are those of its
+    space-separated chunks in order, and letters alone go straight to its
+    merges.  The dictionary holds the ids of chunks.  ``remember`` bounds the
+    memory: chunks not seen for that many new ones are forgotten.
     """
 
     #: Chunks over this length are encoded each time.
     LONGEST = 48
 
-    def __init__(self, tokenizer_file: str, remember: int = 600_000):
+    def __init__(self, tokenizer_file: str, remember: int = 500_000):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {}
+        self.merges = self.tokenizer.model
+        self.symbols = _byte_symbols()
+        self.older: dict[str, bytes] = {}
         self.remember = remember
 
-    def _encode(self, chunks: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [np.asarray(e.ids, dtype="<u4").tobytes() for e in encoded]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        return [self.encode_one(text) for text in texts]
-
-    def encode_one(self, text: str) -> bytes:
-        if UNSHARED_SPACES.search(text):
-            return self._encode([text])[0]
-        chunks = text.split()
-        new = list(set(chunks).difference(self.known))
-        if not new:
-            return b"".join(map(self.known.__getitem__, chunks))
-        if len(self.known) > self.remember:
-            self.known.clear()
-            new = list(set(chunks))
-        ids = dict(zip(new, self._encode(new), strict=True))
-        self.known.update((c, i) for c, i in ids.items() if len(c) <= self.LONGEST)
-        known = self.known
-        return b"".join([known[c] if c in known else ids[c] for c in chunks])
+    def _whole(self, text: str) -> bytes:
+        return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self.older.get(chunk)
+        if ids is None:
+            if len(chunk) > self.LONGEST:
+                return self._whole(chunk)
+            if chunk[-1] in ".," and chunk[:-1].isalpha():
+                ids = self[chunk[:-1]] + self[chunk[-1]]  # letters and a mark after them are separate
+            elif chunk.isalpha():
+                written = chunk if chunk.isascii() else chunk.encode().decode("latin-1").translate(self.symbols)
+                tokens = [t.id for t in self.merges.tokenize(written)]
+                ids = struct.pack(f"<{len(tokens)}I", *tokens)
+            else:
+                ids = self._whole(chunk)
+        self[chunk] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit integers."""
+        if UNUSUAL.search(text):
+            return self._whole(text)
+        if len(self) > self.remember:
+            self.older = dict(self)
+            self.clear()
+        return b"".join(map(self.__getitem__, text.lower().split()))
 
 
 _encoders: dict[str, ChunkEncoder] = {}
@@ -114,7 +136,7 @@ def train_dictionary(docs: DataFrame, tokenizer_file: str, id_col: str, text_col
         .limit(SAMPLE_DOCS)
         .collect()
     )
-    arrays = [a for a in encoder_for(tokenizer_file).encode([r.text for r in sample]) if a]
+    arrays = [a for a in map(encoder_for(tokenizer_file).encode, [r.text for r in sample]) if a]
     if len(arrays) < 16:
         return b""
     try:
@@ -152,7 +174,7 @@ class Packer:
         for batch in batches:
             shard = batch.column(2)[0].as_py() if batch.num_rows else shard
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                array = encoder.encode_one(text.as_py() or "") + end
+                array = encoder.encode(text.as_py() or "") + end
                 ids.append(doc_id)
                 counts.append(len(array) // 4)
                 frames.append(compressor.compress(array))

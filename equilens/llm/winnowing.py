@@ -151,7 +151,7 @@ def contamination(
 
     # Extend the hits of those documents to whole windows and compare the words.
     marked = (
-        named.dropDuplicates(["id", "text_hash"]).alias("d").join(hits.alias("h"), same("d", "h"))
+        named.alias("d").join(hits.alias("h"), same("d", "h"))
         .select("d.id", "d.text_hash", item_words(F.col("d.text")).alias("w"), "hits")
     )
 
@@ -170,7 +170,7 @@ def contamination(
         .join(windows.select("length", "window", "items"), ["length", "window"])
         .groupBy("id", "text_hash")
         .agg(
-            F.sort_array(F.collect_list(F.struct("start", "length"))).alias("starts"),
+            F.sort_array(F.collect_set(F.struct("start", "length"))).alias("starts"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
         )
         .select("id", "text_hash", _covered(F.col("starts")).alias("n_hit"), "items")
