@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from equilens.llm import dart_minhash, language_id, source_mix, token_blocks, weak_supervision, winnowing
+from equilens.llm import dart_minhash, disclosure, language_id, source_mix, token_blocks, toxicity, weak_supervision, winnowing
 from equilens.llm.common import corpus_table
 from equilens.session import shared_path
 
@@ -62,3 +63,18 @@ def document_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix with target weights takes."""
     return source_mix.taken_words(corpus_table(spark, base_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and places of the personal data in each document, and of terms that disclose it."""
+    return disclosure.span_digest(corpus_table(spark, base_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is toxic.  A fifth of the ids is never learnt from."""
+    docs = corpus_table(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit_toxicity(docs, corpus_table(spark, base_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
