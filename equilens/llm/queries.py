@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equilens.llm import dart_minhash, disclosure, language_id, source_mix, token_blocks, toxicity, weak_supervision, winnowing
+from equilens.llm import (
+    dart_minhash,
+    disclosure,
+    edit_join,
+    language_id,
+    repeated_spans,
+    source_mix,
+    token_blocks,
+    toxicity,
+    weak_supervision,
+    winnowing,
+)
 from equilens.llm.common import corpus_table
 from equilens.session import shared_path
 
@@ -78,3 +89,13 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every line with a word, its class of nearly equal lines, and whether it is the class's first."""
+    return edit_join.line_classes(corpus_table(spark, base_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document is left without long strings that occur elsewhere."""
+    return repeated_spans.remove_repeats(corpus_table(spark, base_dir, "documents")).drop("kept_text")
