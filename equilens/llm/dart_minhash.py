@@ -16,7 +16,9 @@ can hold a large share of the corpus, so they are never expanded into pairs:
 each round compares their members with a few leaders, skips members that are
 already in the leader's class, and retires the leaders.  Comparisons use the
 full shingle bags.  The number of leaders grows fourfold until every bucket is
-settled, so no link is lost.
+settled, so no link is lost.  Buckets choose their leaders independently, so a
+document meets a different one in each of its buckets and large groups of
+copies join within a round or two.
 """
 
 from __future__ import annotations
@@ -150,7 +152,7 @@ def link_classes(members: DataFrame, bags: DataFrame) -> DataFrame:
         known = staged(known.join(open_buckets.select("bucket"), "bucket"), "open-buckets")
         if known.isEmpty():
             return classes
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("node"), "node")
+        order = Window.partitionBy("bucket").orderBy(F.xxhash64("bucket", "node"), "node")
         leading = staged(
             known.select("*", F.row_number().over(order).alias("place")).where(F.col("place") <= leaders).drop("place"),
             "leaders",
