@@ -144,6 +144,8 @@ def link_classes(members: DataFrame, bags: DataFrame) -> DataFrame:
     """(node, class) for the members (bucket, node) of all buckets, by comparing their ``bags``."""
     classes = members.select("node").distinct().withColumn("class", F.col("node"))
     leaders = 1
+    # A first look at some buckets joins most of a large group; the others then have little left to compare.
+    scouted = 7
     while True:
         known = members.join(classes, "node")
         open_buckets = (
@@ -152,13 +154,14 @@ def link_classes(members: DataFrame, bags: DataFrame) -> DataFrame:
         known = staged(known.join(open_buckets.select("bucket"), "bucket"), "open-buckets")
         if known.isEmpty():
             return classes
+        tried = known.where(F.pmod("bucket", F.lit(scouted)) == 0)
         order = Window.partitionBy("bucket").orderBy(F.xxhash64("bucket", "node"), "node")
         leading = staged(
-            known.select("*", F.row_number().over(order).alias("place")).where(F.col("place") <= leaders).drop("place"),
+            tried.select("*", F.row_number().over(order).alias("place")).where(F.col("place") <= leaders).drop("place"),
             "leaders",
         )
         pairs = (
-            known.alias("m").join(leading.alias("l"), "bucket").where("m.class != l.class")
+            tried.alias("m").join(leading.alias("l"), "bucket").where("m.class != l.class")
             .select(F.least("m.node", "l.node").alias("a"), F.greatest("m.node", "l.node").alias("b"))
             .distinct()
         )
@@ -177,7 +180,7 @@ def link_classes(members: DataFrame, bags: DataFrame) -> DataFrame:
                 classes.join(merged, "class", "left").select("node", F.coalesce("into", "class").alias("class")), "classes"
             )
         members = known.select("bucket", "node").join(leading.select("bucket", "node"), ["bucket", "node"], "left_anti")
-        leaders *= 4
+        leaders, scouted = (leaders * 4 if scouted == 1 else leaders), 1
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -29,12 +29,12 @@ MIN_WORDS = 10
 #: Rule name -> (statistic, bad from, good up to): at or above the first bound
 #: the rule votes bad, at or below the second good, and between them it abstains.
 RULES = {
-    "symbols": (lambda s: s.n_symbols / s.n_words, 0.15, 0.03),
-    "punctuation": (lambda s: s.n_marks / s.word_chars, 0.12, 0.06),
-    "capitals": (lambda s: s.n_upper / s.word_chars, 0.5, 0.15),
-    "shouting": (lambda s: s.n_shouts / s.n_words, 0.2, 0.02),
-    "repeats": (lambda s: s.n_repeat_words / s.n_words, 0.1, 0.02),
-    "duplicate_lines": (lambda s: s.n_dup_lines / s.n_lines, 0.3, 0.05),
+    "symbols": (lambda s: F.try_divide(s.n_symbols, s.n_words), 0.15, 0.03),
+    "punctuation": (lambda s: F.try_divide(s.n_marks, s.word_chars), 0.12, 0.06),
+    "capitals": (lambda s: F.try_divide(s.n_upper, s.word_chars), 0.5, 0.15),
+    "shouting": (lambda s: F.try_divide(s.n_shouts, s.n_words), 0.2, 0.02),
+    "repeats": (lambda s: F.try_divide(s.n_repeat_words, s.n_words), 0.1, 0.02),
+    "duplicate_lines": (lambda s: F.try_divide(s.n_dup_lines, s.n_lines), 0.3, 0.05),
 }
 
 
