@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from equilens.llm.common import staged, text_key
+from equilens.llm.common import mapped, staged, text_key
 from equilens.llm.text_arrays import mixed, shingles, utf8, word_hashes
 
 SHINGLE_WORDS = 5
@@ -168,7 +168,7 @@ def link_classes(members: DataFrame, bags: DataFrame) -> DataFrame:
         links = staged(
             pairs.join(bags.select(F.col("node").alias("a"), F.col("bag").alias("bag_a")), "a")
             .join(bags.select(F.col("node").alias("b"), F.col("bag").alias("bag_b")), "b")
-            .mapInArrow(_similar, "a bigint, b bigint"),
+            .transform(mapped, _similar, "a bigint, b bigint"),
             "similar",
         )
         if not links.isEmpty():
@@ -198,7 +198,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     source = docs.select(F.col(id_col).alias("id"), text.alias("text"), *text_key(text))
     id_type = source.schema["id"].dataType.simpleString()
     signed = staged(
-        source.select("*", F.monotonically_increasing_id().alias("row")).mapInArrow(
+        source.select("*", F.monotonically_increasing_id().alias("row")).transform(
+            mapped,
             _signed, f"id {id_type}, row bigint, text_hash bigint, text_hash2 bigint, bands array<bigint>"
         ),
         "signatures",
@@ -224,7 +225,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
             & (F.col("s.text_hash2") == F.col("t.text_hash2")),
         )
         .select("node", "s.text")
-        .mapInArrow(_bags, "node bigint, bag binary")
+        .transform(mapped, _bags, "node bigint, bag binary")
         .dropDuplicates(["node"]),
         "bags",
     )

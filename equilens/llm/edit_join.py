@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equilens.llm.common import staged
+from equilens.llm.common import mapped, staged
 from equilens.llm.dart_minhash import components
 from equilens.llm.text_arrays import mixed, prefix_sums, span_hashes
 
@@ -134,7 +134,7 @@ class Verifier:
 
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """All pairs (a, b) of different lines (line_id, line) within ``edits`` edits."""
-    keys = lines.mapInArrow(SegmentKeys(edits), "key bigint, line_id bigint, stored boolean")
+    keys = lines.transform(mapped, SegmentKeys(edits), "key bigint, line_id bigint, stored boolean")
     stored = keys.where("stored").select("key", F.col("line_id").alias("x"))
     sought = keys.where("not stored").select("key", F.col("line_id").alias("y"))
     pairs = staged(
@@ -146,7 +146,7 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     return (
         pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a")), "a")
         .join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("line_b")), "b")
-        .mapInArrow(Verifier(edits), "a bigint, b bigint")
+        .transform(mapped, Verifier(edits), "a bigint, b bigint")
     )
 
 

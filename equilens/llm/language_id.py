@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equilens.llm.common import staged
+from equilens.llm.common import mapped, staged
 from equilens.llm.text_arrays import utf8
 
 UNKNOWN = "und"
@@ -162,7 +162,8 @@ def identify_languages(
         )
     id_type = named.schema["id"].dataType.simpleString()
     scored = staged(
-        named.mapInArrow(
+        named.transform(
+            mapped,
             models, f"id {id_type}, declared string, suffix string, domain string, host string, text_score array<double>"
         ),
         "text-scores",

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from equilens.llm.common import staged
+from equilens.llm.common import mapped, staged
 from equilens.llm.text_arrays import prefix_sums, span_hashes, utf8
 
 LENGTH = 400
@@ -194,7 +194,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _counted_windows(surroundings: DataFrame) -> DataFrame:
     """The ranges of ``_repeated`` for grams of any number of surroundings, by counting windows."""
-    windows = surroundings.mapInArrow(_windows, "gram bigint, around bigint, copies bigint, window bigint, start bigint")
+    windows = surroundings.transform(mapped, _windows, "gram bigint, around bigint, copies bigint, window bigint, start bigint")
     twice = windows.groupBy("gram", "window").agg(F.sum("copies").alias("n")).where("n > 1").select("gram", "window")
     each = F.struct(F.col("start"), (F.col("start") + LENGTH).alias("end"))
     return windows.join(twice, ["gram", "window"]).groupBy("gram", "around").agg(F.collect_list(each).alias("ranges"))
@@ -234,7 +234,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     named = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     id_type = named.schema["id"].dataType.simpleString()
     lists = ", ".join(f"{c} array<bigint>" for c in ("gram", "around", "at", "low", "high"))
-    places = staged(named.mapInArrow(_anchored, f"id {id_type}, text_hash bigint, {lists}"), "anchors").select(
+    places = staged(named.transform(mapped, _anchored, f"id {id_type}, text_hash bigint, {lists}"), "anchors").select(
         "id", "text_hash", F.explode(F.arrays_zip("gram", "around", "at", "low", "high")).alias("a")
     ).select("id", "text_hash", "a.*")
     often = places.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
@@ -259,13 +259,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     cut = "gram bigint, around bigint, copies bigint, before binary, after binary"
     surroundings = staged(
-        named.alias("d").join(wanted.alias("w"), same("d", "w")).select("d.text", "wanted").mapInArrow(_cut, cut)
+        named.alias("d").join(wanted.alias("w"), same("d", "w")).select("d.text", "wanted").transform(mapped, _cut, cut)
         .dropDuplicates(["gram", "around"]),
         "surrounding-bytes",
     )
     crowded = kinds.where(F.col("kinds") > GROUP).select("gram")
     sorted_groups = surroundings.join(crowded, "gram", "left_anti").repartition("gram").sortWithinPartitions("gram")
-    ranges = alone.unionByName(sorted_groups.mapInArrow(_repeated, _RANGES_SQL))
+    ranges = alone.unionByName(sorted_groups.transform(mapped, _repeated, _RANGES_SQL))
     if not crowded.isEmpty():
         ranges = ranges.unionByName(_counted_windows(surroundings.join(crowded, "gram")))
     placed = (
@@ -277,6 +277,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     result = f"id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept_text string"
     return (
         named.alias("d").join(placed.alias("p"), same("d", "p"), "left").select("d.id", "d.text", "ranges")
-        .mapInArrow(_removed, result)
+        .transform(mapped, _removed, result)
         .withColumnRenamed("id", id_col)
     )

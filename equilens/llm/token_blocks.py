@@ -36,6 +36,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from equilens.llm.common import mapped
+
 BLOCK_DOCS = 1024
 BLOCK_BYTES = 4 << 20
 #: Documents and characters of each that the compression dictionary is trained on.
@@ -217,7 +219,7 @@ def write_token_blocks(
         .sortWithinPartitions("doc_id", "tie", "text")
         .select("doc_id", "text", F.spark_partition_id().alias("shard"))
     )
-    ordered.mapInArrow(Packer(tokenizer_file, dictionary), BLOCKS_SCHEMA).write.parquet(f"{path}/blocks")
+    ordered.transform(mapped, Packer(tokenizer_file, dictionary), BLOCKS_SCHEMA).write.parquet(f"{path}/blocks")
     return path
 
 
@@ -281,7 +283,8 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
         .join(shards, "shard")
         .select("shard", "block", (F.col("shard_start") + F.col("block_start")).alias("place"))
     )
-    unpacked = blocks.mapInArrow(
+    unpacked = blocks.transform(
+            mapped,
         Unpacker(read_dictionary(spark, path)),
         "shard int, block int, doc_id bigint, before bigint, n_tokens bigint, ids_crc32 bigint",
     )

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equilens.llm.common import staged, words
+from equilens.llm.common import mapped, staged, words
 
 #: Labelled documents of each class that the lexicon and the weights are fitted on.
 SAMPLE_DOCS = 10_000
@@ -186,7 +186,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         .select("term", odds.alias("odds")).orderBy(F.desc("odds"), "term").limit(MAX_TERMS).collect()
     )
     lexicon = {r.term: r.odds for r in terms}
-    rows = sample.select("label", "text").mapInArrow(ToxicityModel(lexicon), "label int, features array<double>").collect()
+    rows = sample.select("label", "text").transform(mapped, ToxicityModel(lexicon), "label int, features array<double>").collect()
     features, truth = np.array([r.features for r in rows]), np.array([r.label for r in rows])
     return ToxicityModel(lexicon, fit_logistic(features, truth, counts[1] / (counts[0] + counts[1])))
 
@@ -194,4 +194,4 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document's ``score`` between 0 and 1; null and empty texts have no matches."""
     named = docs.select(F.col(id_col), F.col(text_col).alias("text"))
-    return named.mapInArrow(model, f"{id_col} {named.schema[0].dataType.simpleString()}, score double")
+    return named.transform(mapped, model, f"{id_col} {named.schema[0].dataType.simpleString()}, score double")
