@@ -92,6 +92,14 @@ class PageParser(HTMLParser):
         self._tables: list[dict] = []
         self._raw_depth = 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip sections such as ``<![foo bar]>`` that the standard parser refuses."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            end = self.rawdata.find(">", i)
+            return end + 1 if end >= 0 else -1
+
     # -- text routing -------------------------------------------------
     def handle_data(self, data: str) -> None:
         if self._raw_depth:

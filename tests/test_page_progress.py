@@ -12,6 +12,7 @@ import re
 
 import pytest
 
+from equilens.operators.html_pages import parse_page
 from equilens.plans import fundamentals as jobs
 from equilens.sources.tables import read_table
 from tests.oracle import assert_same_bag, rows
@@ -101,3 +102,10 @@ def test_ownership_view_renames_table_and_drilldown_keeps_complete_rows(spark, s
     for stock in stocks:
         want = [r for r in view_rows if r[0] == stock and all(v is not None for v in r)]
         assert_same_bag(rows(jobs.stock_ownership_drilldown(spark, sf_dir, stock)), want)
+
+
+def test_page_with_unknown_marked_section_keeps_its_parts():
+    # The markup is broken on purpose.
+    parts = parse_page('<title>A</title><![foo bar]><div class="details">Beta</div><div class="value">1</div>')
+    assert (parts["title"], parts["labels"], parts["values"], parts["parse_error"]) == ("A", ["Beta"], ["1"], None)
+    assert parse_page("<title>A</title><![foo bar")["title"] == "A"
