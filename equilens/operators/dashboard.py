@@ -42,17 +42,16 @@ def price_data_quality(bars: DataFrame) -> DataFrame:
 
     Exact copies are combined first by a hash aggregate with map-side partial
     aggregation, so a row repeated any number of times costs one row before
-    the first shuffle.  The distinct rows are then partitioned by stock once,
-    and the per-(stock, date) and per-stock aggregates (including the distinct
-    count of price tuples) run inside that partitioning without another
-    exchange.  Nulls compare equal throughout, as in a distinct count of rows.
+    the first shuffle.  The distinct rows are then partitioned by stock and date,
+    so a stock with many conflicting rows is spread over the cluster; the
+    days are combined before the last, small exchange by stock.  Nulls compare equal throughout, as in a distinct count of rows.
     """
     prices4 = ["open", "high", "low", "close"]
     all_cols = ["stock", "date", *prices4, "adj_close", "volume"]
     any_price_null = F.greatest(*[F.col(c).isNull().cast("int") for c in prices4])
     bad_range = (F.col("high") < F.col("low")) | (F.col("low") <= 0)
     copies = F.col("copies")
-    exact = bars.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("copies")).repartition("stock")
+    exact = bars.groupBy(*all_cols).agg(F.count(F.lit(1)).alias("copies")).repartition("stock", "date")
     per_day = exact.groupBy("stock", "date").agg(
         F.sum(copies).alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equilens.functions.calendar import calendar_year, parse_as_of, week_of_year
@@ -213,3 +213,38 @@ __all__ = [
     "weekly_screen",
     "weekly_screen_history",
 ]
+
+
+def screen_backtest(bars: DataFrame, hold_weeks: int = 13, band: float = 3.5, min_weeks: int = 6) -> DataFrame:
+    """Per year: did the range-bound screen's picks beat the benchmark over the next ``hold_weeks`` weekly rows?
+
+    A pick counts as measured when the stock's own return and the benchmark's
+    return between the same two weeks both exist.
+    """
+    week = ["current_year", "current_week_of_year"]
+    ind = range_bound_indicators(weekly_bars(bars)).withColumn("passes", range_bound_flag(band, min_weeks))
+    in_order = Window.partitionBy("stock").orderBy(*week)
+    held = ind.select(
+        "stock", "passes", *week, "week_close", *[F.lead(c, hold_weeks).over(in_order).alias(f"exit_{c}") for c in [*week, "week_close"]]
+    )
+    signals = held.where(F.col("passes") & ~F.col("stock").eqNullSafe(INDEX_ALIAS))
+    benchmark = benchmark_closes(weekly_bars(bars.where(F.col("stock") == INDEX_ALIAS)))
+    at_exit = benchmark.select(*[F.col(c).alias(f"exit_{c}") for c in benchmark.columns])
+    # One row per calendar week, so both sides are small at any scale.
+    priced = signals.join(F.broadcast(benchmark), week, "left").join(
+        F.broadcast(at_exit), [f"exit_{c}" for c in week], "left"
+    )
+
+    def gain(close: str) -> Column:
+        start = F.col(close)
+        return F.when(start != 0, (F.col(f"exit_{close}") - start) / F.when(start != 0, start) * 100)
+
+    both = priced.select("current_year", gain("week_close").alias("own"), gain("benchmark_close").alias("benchmark"))
+    measured = F.col("own").isNotNull() & F.col("benchmark").isNotNull()
+    return both.groupBy(F.col("current_year").alias("CURRENTYEAR")).agg(
+        F.count(F.lit(1)).alias("signals"),
+        F.count_if(measured).alias("measured"),
+        F.avg(F.when(measured, F.col("own"))).alias("mean_return_pct"),
+        F.avg(F.when(measured, F.col("benchmark"))).alias("mean_benchmark_pct"),
+        F.avg(F.when(measured, F.when(F.col("own") > F.col("benchmark"), 100.0).otherwise(0.0))).alias("beat_pct"),
+    )

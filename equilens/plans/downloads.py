@@ -1,50 +1,76 @@
-"""Download jobs: fetch the planned price requests and retry the pending ones."""
+"""Download jobs: send the planned price requests, repeat the unanswered ones, load the daily table."""
 
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilens.operators import prices
-from equilens.schemas import PRICE_PAYLOADS
-from equilens.sources.fetch import Transport, fetch_payloads
+from equilens.plans.symbols import plan_price_requests
+from equilens.schemas import DAILY_PRICES, PRICE_PAYLOADS
+from equilens.session import shared_path
+from equilens.sources.fetch import Feed
+from equilens.sources.tables import publish_table, write_parquet
 
 
-def land_payloads(
-    requests: DataFrame, transport: Transport, landed: str, batch_size: int = 70, attempt: int = 1
-) -> DataFrame:
-    """Fetch ``requests`` and append the responses to the ``landed`` table; returns this round's rows."""
-    fetched = fetch_payloads(requests, transport, batch_size, attempt)
-    fetched.write.mode("append").parquet(landed)
-    spark = requests.sparkSession
-    return spark.read.schema(PRICE_PAYLOADS).parquet(landed).where(F.col("attempt") == attempt)
+def landed_payloads(spark: SparkSession, landed: str) -> DataFrame:
+    """All responses that ``land_payloads`` wrote to the ``landed`` folder."""
+    return spark.read.schema(PRICE_PAYLOADS).parquet(landed).select(PRICE_PAYLOADS.fieldNames())
 
 
-def retry_pending(
-    requests: DataFrame,
-    transport: Transport,
-    landed: str,
-    pause_seconds: float = 30.0,
-    max_rounds: int = 5,
-    batch_size: int = 70,
-) -> DataFrame:
-    """Re-request, after a pause, every request still lacking a good response.
+def land_payloads(requests: DataFrame, feed: Feed, landed: str, attempt: int = 1) -> DataFrame:
+    """Send ``requests`` and add the responses to the ``landed`` folder; returns this call's rows only."""
+    path = f"{landed}/call={uuid.uuid4().hex}"
+    feed(requests, attempt).write.parquet(path)
+    return requests.sparkSession.read.schema(PRICE_PAYLOADS).parquet(path)
+
+
+def retry_pending(requests: DataFrame, feed: Feed, landed: str, pause_seconds: float = 30.0) -> DataFrame:
+    """Repeat requests, after a pause, until each has a good response or a definite refusal.
 
-    Each round is one distributed fetch of only the pending requests; the
-    loop stops when nothing is pending or after ``max_rounds``.  Returns the
-    requests still pending at the end with their response counts.
+    Failed requests, server errors, rate limits and unusable bodies are tried
+    again, however often that takes; a refusal such as 404 is an answer.  Each
+    round sends only the requests that are left.  Returns the requests without
+    a good response, with their response count and last status.
     """
     spark = requests.sparkSession
-    key = requests.select("request_id", "stock", "url")
-    for round_no in range(2, max_rounds + 2):
-        landed_rows = spark.read.schema(PRICE_PAYLOADS).parquet(landed)
-        pending = prices.pending_requests(key.select("stock"), landed_rows)
-        todo = key.join(pending.select("stock"), "stock", "left_semi")
+    attempt = 2
+    while True:
+        unanswered = prices.unanswered_requests(requests, landed_payloads(spark, landed))
+        todo = unanswered.where(~prices.is_refusal(F.col("last_status"))).select("request_id", "stock", "url")
         if todo.isEmpty():
-            break
+            return unanswered.drop("request_id")
         time.sleep(pause_seconds)
-        land_payloads(todo, transport, landed, batch_size, attempt=round_no)
-    landed_rows = spark.read.schema(PRICE_PAYLOADS).parquet(landed)
-    return prices.pending_requests(key.select("stock"), landed_rows)
+        land_payloads(todo, feed, landed, attempt)
+        attempt += 1
+
+
+def download_daily_prices(
+    spark: SparkSession,
+    source_dir: str,
+    feed: Feed,
+    target: str | None = None,
+    report_root: str | None = None,
+    pause_seconds: float = 30.0,
+) -> DataFrame:
+    """From the saved URLs to the daily table: plan, download, repeat, parse, clean and store.
+
+    ``report_root`` receives the responses, a snapshot of their uncleaned lines
+    (``raw_prices``) and the requests that got no good response
+    (``unanswered``).  ``target`` is replaced once the new table is complete.
+    """
+    target = target or shared_path(spark, "downloaded_prices")
+    report_root = report_root or shared_path(spark, "download_reports")
+    landed = f"{report_root}/responses/{uuid.uuid4().hex}"
+    requests = plan_price_requests(spark, source_dir).select(
+        F.col("sheet_row").alias("request_id"), "stock", "url", "batch_no"
+    )
+    land_payloads(requests, feed, landed)
+    write_parquet(retry_pending(requests, feed, landed, pause_seconds), f"{report_root}/unanswered")
+    payloads = landed_payloads(spark, landed)
+    write_parquet(prices.raw_snapshot(payloads), f"{report_root}/raw_prices")
+    publish_table(prices.clean_bars(payloads), target)
+    return spark.read.schema(DAILY_PRICES).parquet(target)

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from equilens.functions.text import INDEX_SYMBOL
 from equilens.operators import dashboard
 from equilens.operators import fundamentals as fx
 from equilens.operators import page_progress
@@ -116,23 +117,37 @@ def summary_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return fx.serving_view(extract_summary(spark, source_dir), fx.SUMMARY_VIEW)
 
 
-def _stock_or_first_listed(spark: SparkSession, source_dir: str, stock: str | None):
-    if stock is not None:
-        return F.lit(stock)
-    listed = _universe(spark, source_dir).where(F.col("symbol") != "^NSEI")
-    return listed.select(F.min_by("symbol", "ordinal")).scalar()
+def stock_pages(spark: SparkSession, source_dir: str, stock: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """One stock's listing rows and stored pages (default: the first listed stock).
+
+    Its few page keys are looked up first, so the filter reaches the page scan
+    and no other page is parsed.
+    """
+    listed = _universe(spark, source_dir).where(F.col("symbol") != INDEX_SYMBOL)
+    if stock is None:
+        stock = listed.select(F.min_by("symbol", "ordinal")).first()[0]
+    listed = listed.where(F.col("symbol") == stock)
+    codes = [row.security_code for row in listed.select("security_code").distinct().collect()]
+    keys = [stock, *[code for code in codes if code is not None]]
+    return listed, read_table(spark, source_dir, "stock_pages").where(F.col("page_key").isin(keys))
+
+
+def _stock_parts(spark: SparkSession, source_dir: str, stock: str | None) -> tuple[DataFrame, DataFrame]:
+    listed, pages = stock_pages(spark, source_dir, stock)
+    parts = page_parts(pages).checkpoint(eager=True)
+    return fx.chosen_pages(fx.resolve_pages(listed, parts)), parts
 
 
 def stock_earnings_drilldown(spark: SparkSession, source_dir: str, stock: str | None = None) -> DataFrame:
     """One stock's complete earnings rows (default: the first listed stock)."""
-    view = earnings_view(spark, source_dir)
-    return fx.complete_rows(view.where(F.col("STOCK") == _stock_or_first_listed(spark, source_dir, stock)))
+    earnings = fx.extract_earnings(*_stock_parts(spark, source_dir, stock))
+    return fx.complete_rows(fx.serving_view(earnings, fx.EARNINGS_VIEW))
 
 
 def stock_ownership_drilldown(spark: SparkSession, source_dir: str, stock: str | None = None) -> DataFrame:
     """One stock's complete ownership quarters (default: the first listed stock)."""
-    view = ownership_view(spark, source_dir)
-    return fx.complete_rows(view.where(F.col("STOCK") == _stock_or_first_listed(spark, source_dir, stock)))
+    ownership = fx.ownership_table(fx.ownership_cells(*_stock_parts(spark, source_dir, stock)))
+    return fx.complete_rows(fx.serving_view(ownership, fx.OWNERSHIP_VIEW))
 
 
 def stock_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,6 +211,34 @@ def load_fundamentals(spark: SparkSession, source_dir: str, target_root: str | N
     return _status(spark, write_tables(writers, target_root))
 
 
+def stored_views(spark: SparkSession, target_root: str) -> DataFrame:
+    """Every field of the dashboard's three views, read from the tables stored under ``target_root``."""
+    views = [
+        ("summary", fx.SUMMARY_VIEW, None),
+        ("earnings", fx.EARNINGS_VIEW, "QUARTER"),
+        ("ownership", fx.OWNERSHIP_VIEW, "QUARTERS"),
+    ]
+    found = []
+    for name, columns, quarter in views:
+        view = fx.serving_view(spark.read.parquet(f"{target_root}/{name}"), columns)
+        fields = [c for c in view.columns if c not in ("STOCK", quarter)]
+        keyed = view.select(
+            F.lit(name).alias("view"),
+            F.col("STOCK").alias("stock"),
+            (F.col(quarter) if quarter else F.lit("")).alias("quarter"),
+            *[F.col(c).cast("string").alias(c) for c in fields],
+        )
+        found.append(keyed.unpivot(["view", "stock", "quarter"], fields, "field", "value"))
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
+def serve_fundamentals(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
+    """Load the fundamentals tables once, replacing earlier ones, and answer the dashboard's views from them."""
+    target_root = target_root or shared_path(spark, "served_fundamentals")
+    load_fundamentals(spark, source_dir, target_root)
+    return stored_views(spark, target_root)
+
+
 # Keys that identify one row of each fundamentals table, for the post-append dedupe.
 TABLE_KEYS = {"summary": ["stock_name"], "earnings": ["stock_name", "quarter"], "ownership": ["StockName", "Quarter"]}
 
@@ -205,11 +248,10 @@ def load_fundamentals_batched(
 ) -> DataFrame:
     """Append fundamentals in batches of ``batch_size`` stocks, then remove duplicates.
 
-    The targets start empty (a new folder per run).  Every stock is assigned
-    a batch by its sheet order and each table is appended partitioned by
-    batch, so a failed batch is retried by Spark's task retry, and a re-run
-    of a batch appends its rows again -- which the final per-key dedupe
-    (lowest page ``load_seq`` wins) removes.
+    Nothing of an earlier load stays in the targets.  Every stock is assigned
+    a batch by its sheet order, and one task appends whole batches: when it
+    fails, Spark repeats that task alone and keeps nothing of the failed try.
+    The final step keeps one row per key, the one of the lowest ``load_seq``.
     """
     target_root = target_root or shared_path(spark, "fundamentals_batched")
     parsed_path = f"{target_root}/_parsed_pages"
@@ -233,8 +275,8 @@ def load_fundamentals_batched(
 
     def append_then_dedupe(name: str, df: DataFrame) -> Callable[[str], None]:
         def write(path: str) -> None:
-            staged = f"{target_root}/_appended/{name}"
-            df.write.mode("append").partitionBy("batch_no").parquet(staged)
+            staged = shared_path(spark, "appended", name)
+            df.repartition("batch_no").write.parquet(staged)
             appended = spark.read.parquet(staged)
             columns = [c for c in df.columns if c not in ("load_seq", "batch_no")]
             best = dedupe_by_key(appended, TABLE_KEYS[name], ["load_seq", "batch_no"]).select(*columns)

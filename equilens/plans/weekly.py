@@ -76,6 +76,11 @@ def weekly_screen_history(
     return screens.weekly_screen_history(_bars(spark, source_dir), band, min_weeks)
 
 
+def screen_backtest(spark: SparkSession, source_dir: str, hold_weeks: int = 13) -> DataFrame:
+    """How the range-bound screen's picks of each year did against the benchmark."""
+    return screens.screen_backtest(_bars(spark, source_dir), hold_weeks)
+
+
 def relative_strength(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly close of every stock over the benchmark's weekly close."""
     rs = screens.relative_strength(weekly.weekly_bars(_bars(spark, source_dir)))

@@ -59,7 +59,7 @@ def publish_table(df: DataFrame, path: str) -> str:
     The rows are first written to a new sibling folder; only a complete write
     is renamed into place.  A table already at ``path`` is renamed aside (to
     ``<path>.replaced-<id>``) rather than deleted, so the previous version
-    stays recoverable.  This also allows replacing a table the plan reads.
+    stays recoverable, and is renamed back if the new one cannot be published.  This also allows replacing a table the plan reads.
     """
     spark = df.sparkSession
     token = uuid.uuid4().hex
@@ -67,10 +67,22 @@ def publish_table(df: DataFrame, path: str) -> str:
     df.write.parquet(staging)
     target, fs = _hadoop_path(spark, path)
     staged, _ = _hadoop_path(spark, staging)
-    if fs.exists(target):
-        aside, _ = _hadoop_path(spark, f"{path.rstrip('/')}.replaced-{token}")
-        if not fs.rename(target, aside):
-            raise OSError(f"could not move the previous table at {path} aside")
-    if not fs.rename(staged, target):
-        raise OSError(f"could not publish the new table at {path}")
+    replaces = fs.exists(target)
+    aside, _ = _hadoop_path(spark, f"{path.rstrip('/')}.replaced-{token}")
+    if replaces and not fs.rename(target, aside):
+        raise OSError(f"could not move the previous table at {path} aside")
+    published = False
+    try:
+        published = fs.rename(staged, target)
+    finally:
+        if not published and replaces:
+            fs.rename(aside, target)
+    if not published:
+        raise OSError(f"could not publish the new table at {path}; the previous one is back in place")
     return path
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``."""
+    found, fs = _hadoop_path(spark, path)
+    return fs.exists(found)

@@ -6,11 +6,15 @@ import datetime as dt
 import os
 import sys
 
+import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from equilens.operators import prices
 from equilens.plans import downloads
 from equilens.schemas import PRICE_PAYLOADS
+from equilens.sources import tables
+from equilens.sources.fetch import fetch_payloads, transport_feed
 from equilens.sources.pages import scan_pages
 from equilens.sources.price_files import scan_price_files
 from tests.oracle import assert_same_bag, rows
@@ -53,7 +57,7 @@ def test_page_files_are_whole_and_unchanged(spark, scratch):
 
 
 class FlakyTransport:
-    """Made-up responses: one URL fails once with an exception, one always answers 404."""
+    """Made-up responses: one URL fails four times in different ways, one always answers 404."""
 
     def __init__(self, marker_dir):
         self.marker_dir = marker_dir
@@ -62,14 +66,16 @@ class FlakyTransport:
         if url.endswith("/bad"):
             return 404, "Not Found", None
         if url.endswith("/flaky"):
-            marker = os.path.join(self.marker_dir, "flaky-seen")
-            if not os.path.exists(marker):
-                open(marker, "w").close()
+            seen = len(os.listdir(self.marker_dir))
+            open(os.path.join(self.marker_dir, str(seen)), "w").close()
+            if seen == 0:
                 raise ConnectionError("reset by peer")
+            if seen < 4:
+                return [(429, "slow down", None), (500, "error", None), (200, "<html>", None)][seen - 1]
         return 200, HEADER + "\n2024-01-01,1,1,1,1,1,1\n", None
 
 
-def test_fetch_isolates_failures_and_retry_clears_pending(spark, scratch):
+def test_fetch_isolates_failures_and_retry_goes_on_until_answered(spark, scratch):
     marker_dir = f"{scratch}/transport"
     os.makedirs(marker_dir, exist_ok=True)
     reqs = spark.createDataFrame(
@@ -77,8 +83,52 @@ def test_fetch_isolates_failures_and_retry_clears_pending(spark, scratch):
         "request_id long, stock string, url string",
     )
     landed = f"{scratch}/landed_payloads"
-    first = {r.stock: (r.status, r.error) for r in downloads.land_payloads(reqs, FlakyTransport(marker_dir), landed, batch_size=2).collect()}
+    feed = transport_feed(FlakyTransport(marker_dir), batch_size=2)
+    first = {r.stock: (r.status, r.error) for r in downloads.land_payloads(reqs, feed, landed).collect()}
     assert first["S0"][0] == 200 and first["S2"][0] == 404
     assert first["S1"][0] is None and "reset by peer" in first["S1"][1]
-    left = downloads.retry_pending(reqs, FlakyTransport(marker_dir), landed, pause_seconds=0, max_rounds=3)
-    assert [(r.stock, r.last_status) for r in left.collect()] == [("S2", 404)]
+    left = downloads.retry_pending(reqs, feed, landed, pause_seconds=0)
+    assert [(r.stock, r.responses, r.last_status) for r in left.collect()] == [("S2", 1, 404)]
+    tries = downloads.landed_payloads(spark, landed).where("stock = 'S1'").orderBy("attempt").collect()
+    assert [r.status for r in tries] == [None, 429, 500, 200, 200]
+    # A later call returns its own rows only.
+    again = downloads.land_payloads(reqs.where("stock = 'S0'"), feed, landed)
+    assert [r.stock for r in again.collect()] == ["S0"]
+
+
+def test_batches_run_side_by_side_with_a_pause_between(spark):
+    reqs = spark.range(12).selectExpr("id AS request_id", "'S' AS stock", "'https://feed.test/ok' AS url")
+    fetched = fetch_payloads(reqs, lambda url: (200, "", None), batch_size=2, pause_seconds=0.4, parallel=2)
+    got = fetched.select("batch_no", "fetched_at", F.spark_partition_id().alias("task")).collect()
+    assert {r.task: None for r in got}.keys() == {0, 1}
+    for task in (0, 1):
+        times = {}
+        for r in got:
+            if r.task == task:
+                times.setdefault(r.batch_no, []).append(r.fetched_at)
+        assert len(times) == 3 and all(len(x) == 2 for x in times.values())
+        ordered = [times[k] for k in sorted(times)]
+        assert all((min(b) - max(a)).total_seconds() >= 0.4 for a, b in zip(ordered, ordered[1:]))
+
+
+def test_failed_publish_leaves_the_old_table(spark, scratch, monkeypatch):
+    path = f"{scratch}/published"
+    tables.publish_table(spark.range(3), path)
+    real = tables._hadoop_path
+
+    class Failing:
+        """Renames everything but the new table."""
+
+        def __init__(self, store):
+            self.store = store
+
+        def exists(self, p):
+            return self.store.exists(p)
+
+        def rename(self, a, b):
+            return False if ".staging-" in a.toString() else self.store.rename(a, b)
+
+    monkeypatch.setattr(tables, "_hadoop_path", lambda s, p: (real(s, p)[0], Failing(real(s, p)[1])))
+    with pytest.raises(OSError):
+        tables.publish_table(spark.range(9), path)
+    assert spark.read.parquet(path).count() == 3
