@@ -51,43 +51,65 @@ class LevenshteinTrie(dict):
     def __init__(self, weights: dict[str, float], remember: int = 500_000):
         super().__init__()
         self.weights, self.remember = weights, remember
-        self.root: dict = {}
-        for term in weights:
-            node = self.root
-            for letter in term:
-                node = node.setdefault(letter, {})
-            node[self.END] = term
         # One edit leaves one half of a term as it is, at the word's start or end.
-        self.heads = {t[: len(t) // 2] for t in weights if len(t) >= FUZZY_LENGTH}
-        self.tails = {t[len(t) // 2 :] for t in weights if len(t) >= FUZZY_LENGTH}
-        self.head_sizes, self.tail_sizes = ({len(x) for x in s} for s in (self.heads, self.tails))
+        # So a word is walked from an intact first half on, or backwards from an intact last half.
+        fuzzy = [t for t in weights if len(t) >= FUZZY_LENGTH]
+        self.sides = []
+        for way in (1, -1):
+            halves: dict[int, set[str]] = {}  # by the length of the words that they are looked up for
+            for term in fuzzy:
+                half = term[: len(term) // 2] if way == 1 else term[len(term) // 2 :][::-1]
+                for length in range(len(term) - 1, len(term) + 2):
+                    halves.setdefault(length, set()).add(half)
+            sizes = {length: sorted({len(h) for h in found}) for length, found in halves.items()}
+            self.sides.append((self.trie({t[::way]: t for t in fuzzy}), halves, sizes, way))
         self.longest = max(map(len, weights), default=0) + 1
 
+    @classmethod
+    def trie(cls, terms: dict[str, str]) -> dict:
+        root: dict = {}
+        for letters, term in terms.items():
+            node = root
+            for letter in letters:
+                node = node.setdefault(letter, {})
+            node[cls.END] = term
+        return root
+
     def closest(self, word: str) -> tuple[float, bool] | None:
         if word in self.weights:
             return self.weights[word], True
-        if not FUZZY_LENGTH - 1 <= len(word) <= self.longest or not (
-            any(word[:n] in self.heads for n in self.head_sizes) or any(word[-n:] in self.tails for n in self.tail_sizes)
-        ):
+        if not FUZZY_LENGTH - 1 <= len(word) <= self.longest:
             return None
+        found = 0.0
+        for root, halves, sizes, way in self.sides:
+            letters = word[::way]
+            # The shortest intact half has the terms of all longer ones below it.
+            same_length = halves.get(len(word), ())
+            intact = next((n for n in sizes.get(len(word), ()) if letters[:n] in same_length), 0)
+            if intact:
+                found = max(found, self.best_below(root, letters, intact))
+        return (found, False) if found else None
+
+    def best_below(self, root: dict, word: str, intact: int) -> float:
+        """The greatest weight of the terms that start as ``word`` does and are within one edit of it."""
         places: dict[str, int] = {}
         for i, letter in enumerate(word):
             places[letter] = places.get(letter, 0) | 1 << i
         done, found = 1 << len(word), 0.0
-        waiting = [(self.root, 1, 3)]
+        waiting = [(root, 1, 3, 0)]
         while waiting:
-            node, clean, wrong = waiting.pop()
-            for letter, child in node.items():
+            node, clean, wrong, depth = waiting.pop()
+            for letter, child in [(word[depth], node[word[depth]])] if depth < intact else node.items():
                 if letter == self.END:
-                    if wrong & done and len(child) >= FUZZY_LENGTH:
+                    if wrong & done:
                         found = max(found, self.weights[child])
                     continue
                 at = places.get(letter, 0)
                 next_clean = (clean & at) << 1
                 next_wrong = (wrong & at) << 1 | clean | clean << 1 | next_clean << 1
                 if next_wrong:
-                    waiting.append((child, next_clean, next_wrong))
-        return (found, False) if found else None
+                    waiting.append((child, next_clean, next_wrong, depth + 1))
+        return found
 
     def __missing__(self, chunk: str) -> tuple[float, bool] | None:
         if len(self) > self.remember:
