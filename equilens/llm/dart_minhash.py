@@ -15,10 +15,14 @@ Documents that agree in a whole band of coordinates meet in a bucket.  Buckets
 can hold a large share of the corpus, so they are never expanded into pairs:
 each round compares their members with a few leaders, skips members that are
 already in the leader's class, and retires the leaders.  Comparisons use the
-full shingle bags.  The number of leaders grows fourfold until every bucket is
-settled, so no link is lost.  Buckets choose their leaders independently, so a
-document meets a different one in each of its buckets and large groups of
-copies join within a round or two.
+full shingle bags.  The number of leaders grows until every bucket is settled,
+so every pair that shares a bucket is linked or told apart.  Those that meet
+most others lead first: an original is nearer to its copies than they are to
+each other, so large groups join within a round or two.
+
+What is left in a large bucket are documents that resemble each other, but too
+little.  A sketch, one bit of each of many darts, tells most of them apart
+without their bags.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equilens.llm.common import mapped, staged, text_key
@@ -38,6 +42,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 1 - (1 - 0.8 ** 6) ** 28 = 0.9998 of the pairs at the threshold share a band.
 BANDS, ROWS = 28, 6
+#: Bits of a sketch.  Pairs at the threshold differ in a tenth of them on average,
+#: and in more than ``MAX_DIFFERENT`` in fewer than 1 of 100,000 cases.
+SKETCH_BITS = 1024
+MAX_DIFFERENT = 146
 
 
 def regions(data: np.ndarray) -> np.ndarray:
@@ -85,6 +93,18 @@ def band_keys(data: np.ndarray) -> np.ndarray | None:
     return total.view(np.int64)
 
 
+def sketch(cells: np.ndarray) -> np.ndarray:
+    """One bit of each dart of a long signature, packed into 64-bit integers."""
+    bits = (signature(cells, SKETCH_BITS) & np.uint64(1)).astype(np.uint8)
+    return np.packbits(bits).view(np.int64)
+
+
+def _different_bits(a: str, b: str) -> Column:
+    return sum(
+        (F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64)), F.lit(0)
+    )
+
+
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = [band_keys(utf8(text)) for text in batch.column("text")]
@@ -96,8 +116,13 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        bags = [(regions(utf8(text)) >> np.uint64(32)).astype("<u4").tobytes() for text in batch.column("text")]
-        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(bags, pa.binary())], names=["node", "bag"])
+        cells = [regions(utf8(text)) for text in batch.column("text")]
+        bags = [(c >> np.uint64(32)).astype("<u4").tobytes() for c in cells]
+        sketches = [sketch(c) for c in cells]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("node"), pa.array(bags, pa.binary()), pa.array(sketches, pa.list_(pa.int64()))],
+            names=["node", "bag", "sketch"],
+        )
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,27 +166,29 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def link_classes(members: DataFrame, bags: DataFrame) -> DataFrame:
-    """(node, class) for the members (bucket, node) of all buckets, by comparing their ``bags``."""
-    classes = members.select("node").distinct().withColumn("class", F.col("node"))
+    """(node, class) for the members (bucket, size, node) of all buckets, by comparing their ``bags``."""
+    classes = members.groupBy("node").agg(F.sum("size").alias("meets")).withColumn("class", F.col("node"))
+    sketches = bags.select("node", "sketch")
     leaders = 1
     # A first look at some buckets joins most of a large group; the others then have little left to compare.
     scouted = 7
     while True:
-        known = members.join(classes, "node")
+        known = members.select("bucket", "node").join(classes, "node")
         open_buckets = (
             known.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
         )
-        known = staged(known.join(open_buckets.select("bucket"), "bucket"), "open-buckets")
+        known = staged(known.join(open_buckets.select("bucket"), "bucket").join(sketches, "node"), "open-buckets")
         if known.isEmpty():
-            return classes
+            return classes.select("node", "class")
         tried = known.where(F.pmod("bucket", F.lit(scouted)) == 0)
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("bucket", "node"), "node")
+        order = Window.partitionBy("bucket").orderBy(F.desc("meets"), "node")
         leading = staged(
             tried.select("*", F.row_number().over(order).alias("place")).where(F.col("place") <= leaders).drop("place"),
             "leaders",
         )
         pairs = (
-            tried.alias("m").join(leading.alias("l"), "bucket").where("m.class != l.class")
+            tried.alias("m").join(leading.alias("l"), "bucket")
+            .where((F.col("m.class") != F.col("l.class")) & (_different_bits("m.sketch", "l.sketch") <= MAX_DIFFERENT))
             .select(F.least("m.node", "l.node").alias("a"), F.greatest("m.node", "l.node").alias("b"))
             .distinct()
         )
@@ -177,10 +204,11 @@ def link_classes(members: DataFrame, bags: DataFrame) -> DataFrame:
             joined = links.join(of_a, "a").join(of_b, "b").select(F.col("class_a").alias("a"), F.col("class_b").alias("b"))
             merged = components(joined).select(F.col("node").alias("class"), F.col("class").alias("into"))
             classes = staged(
-                classes.join(merged, "class", "left").select("node", F.coalesce("into", "class").alias("class")), "classes"
+                classes.join(merged, "class", "left").select("node", "meets", F.coalesce("into", "class").alias("class")),
+                "classes",
             )
         members = known.select("bucket", "node").join(leading.select("bucket", "node"), ["bucket", "node"], "left_anti")
-        leaders, scouted = (leaders * 4 if scouted == 1 else leaders), 1
+        leaders, scouted = (leaders * 16 if scouted == 1 else leaders), 1
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -213,7 +241,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         "texts",
     )
     placed = texts.select("node", F.explode("bands").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = staged(placed.join(shared, "bucket"), "buckets")
     compared = members.select("node").distinct().join(texts, "node")
     bags = staged(
@@ -225,7 +253,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
             & (F.col("s.text_hash2") == F.col("t.text_hash2")),
         )
         .select("node", "s.text")
-        .transform(mapped, _bags, "node bigint, bag binary")
+        .transform(mapped, _bags, "node bigint, bag binary, sketch array<bigint>")
         .dropDuplicates(["node"]),
         "bags",
     )
