@@ -26,7 +26,8 @@ from equilens.llm.common import mapped, staged
 from equilens.llm.text_arrays import utf8
 
 UNKNOWN = "und"
-#: Labelled documents, and characters of each, that the trigram models are fitted on.
+#: Labelled documents of each language, about, and characters of each document
+#: that the trigram models are fitted on.  Rarer languages give all they have.
 SAMPLE_DOCS = 4000
 SAMPLE_CHARS = 2000
 #: Log-probability of a trigram in no known language; a language has to do better.
@@ -80,20 +81,51 @@ class TrigramModels:
         return total * (min(n, INDEPENDENT) / n) if n else total
 
 
+@dataclass(frozen=True)
+class TrigramCounts:
+    """Emits (label, gram, n) rows: how often each trigram occurs in the texts of a label."""
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for label, text in zip(batch.column("label").to_pylist(), batch.column("text"), strict=True):
+                total = counts.setdefault(label, np.zeros(1 << 16, dtype=np.int64))
+                total += np.bincount(trigrams(utf8(text)), minlength=1 << 16)
+        for label, total in counts.items():
+            grams = np.flatnonzero(total)
+            # A text without letters still makes its label known.
+            grams = grams if len(grams) else np.zeros(1, dtype=np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([label] * len(grams), pa.string()), pa.array(grams.astype(np.int32)), pa.array(total[grams])],
+                names=["label", "gram", "n"],
+            )
+
+
 def fit_trigram_models(docs: DataFrame, id_col: str, text_col: str, label_col: str) -> TrigramModels:
-    """Models of the labels of at most ``SAMPLE_DOCS`` documents, picked by a hash of their id."""
-    sample = (
-        docs.where(F.col(label_col).isNotNull() & (F.length(text_col) > 0))
-        .select(F.col(label_col).cast("string"), F.substring(text_col, 1, SAMPLE_CHARS), F.xxhash64(id_col).alias("order"))
-        .orderBy("order")
-        .limit(SAMPLE_DOCS)
-        .collect()
+    """Models of all labels, each of about ``SAMPLE_DOCS`` of its documents, picked by a hash of id and text.
+
+    Every label has its own share, so a language keeps its model however rare
+    it is in the corpus.
+    """
+    labelled = docs.select(
+        F.col(label_col).cast("string").alias("label"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("order")
+    ).where(F.col("label").isNotNull() & (F.length("text") > 0))
+    sizes = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    place = F.col("order") / float(1 << 64) + 0.5  # evenly spread from 0 to 1
+    found = (
+        labelled.join(F.broadcast(sizes), "label")
+        .where(place * F.col("size") <= SAMPLE_DOCS)
+        .select("label", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+        .transform(mapped, TrigramCounts(), "label string, gram int, n bigint")
+        .groupBy("label", "gram").agg(F.sum("n").alias("n"))
+        .toArrow()
     )
     counts: dict[str, np.ndarray] = {}
-    for label, text, _ in sample:
-        grams = trigrams(np.frombuffer(text.encode(), dtype=np.uint8))
-        counts.setdefault(label, np.zeros(1 << 16))
-        counts[label] += np.bincount(grams, minlength=1 << 16)
+    labels = found.column("label").combine_chunks().dictionary_encode()
+    codes, grams, n = labels.indices.to_numpy(), found.column("gram").to_numpy(), found.column("n").to_numpy()
+    for code, label in enumerate(labels.dictionary.to_pylist()):
+        own = codes == code
+        counts[label] = np.bincount(grams[own], weights=n[own], minlength=1 << 16)
     languages = tuple(sorted(counts))
     columns = [np.log((counts[x] + 0.1) / (counts[x].sum() + 0.1 * (1 << 16))) for x in languages]
     table = np.stack(columns, axis=1) if columns else np.zeros((1 << 16, 0))

@@ -207,6 +207,18 @@ def test_evidence_settles_the_language(spark):
     assert found[102].language == "en" and not found[100].kept and not found[101].kept
 
 
+def test_rare_languages_have_models(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_DOCS", 20)
+    rng = random.Random(4)
+    word = {"en": "the ing and", "ru": "что это как"}
+    rows = [(i, " ".join(rng.choices(word[x].split(), k=40)), x, None) for i, x in enumerate(["en"] * 1500 + ["ru"] * 2)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    models = language_id.fit_trigram_models(frame, "doc_id", "text", "lang")
+    assert models.languages == ("en", "ru")
+    found = {r.doc_id: r for r in language_id.identify_languages(frame, models).collect()}
+    assert all(found[r[0]].language == r[2] and found[r[0]].kept for r in rows)
+
+
 def test_empty_tables(spark, empty):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     items = spark.createDataFrame([(1, "a b c")], "item_id bigint, text string")
