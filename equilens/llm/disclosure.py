@@ -111,7 +111,7 @@ def disclosing_terms(mentions: DataFrame, docs: DataFrame) -> DataFrame:
     )
     contexts = mentions.select("entity", F.xxhash64("before", "after").alias("context"), F.explode(F.array_distinct(near)).alias("term"))
     pairs = (
-        contexts.where(F.length("term") > 2).groupBy("entity", "term")
+        contexts.groupBy("entity", "term")
         .agg(F.count_distinct("context").alias("contexts"), F.count(F.lit(1)).alias("together"))
         .where(F.col("contexts") >= MIN_CONTEXTS)
     )

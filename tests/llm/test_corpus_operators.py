@@ -163,6 +163,16 @@ def test_terms_that_disclose(spark):
     assert spans[len(rows) - 1] == "ip:46:53"
 
 
+def test_short_names_disclose(spark):
+    # Made-up people and addresses.
+    rows = [f"{w} Wu z.r@mail.example {w}" for w in ("call", "yesterday", "new")] + ["nothing of Wu here"]
+    rows += [f"{w} 李明 q.p@mail.example {w}" for w in ("ask", "tomorrow", "old")]
+    rows += [f"filler {i} q{i}@mail.example" for i in range(60)]
+    found = disclosure.span_digest(spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")).collect()
+    spans = {r.doc_id: r.spans for r in found}
+    assert spans[3] == "term:11:13" and spans[4] == "email:7:23,term:4:6"
+
+
 def test_misspelled_terms_are_found():
     trie = toxicity.LevenshteinTrie({"stupid": 4.0, "scum": 3.0})
     assert trie["stupid!"] == (4.0, True) and trie["stuupid"] == (4.0, False) and trie["stupd"] == (4.0, False)
