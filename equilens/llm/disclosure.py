@@ -3,8 +3,8 @@
 Addresses and numbers are found by their form.  Words around them can reveal
 the same person: a name that nearly always stands next to one e-mail address
 tells as much as the address.  How much a term discloses about an entity is
-estimated from the whole corpus, as the information gained about the entity by
-seeing the term; terms over the thresholds are marked wherever they occur.
+estimated from the whole corpus, as the share of the term's occurrences that
+stand next to the entity; telling terms are marked wherever they occur.
 
 All steps are DataFrame expressions, joins and aggregates.
 """
@@ -31,10 +31,9 @@ TERM = "term"
 CONTEXT_WORDS = 5
 CONTEXT_CHARS = 80
 #: A term discloses an entity if it stands next to it in so many different
-#: contexts, in at least this share of its occurrences, and tells so many bits.
+#: contexts, and in at least this share of its occurrences.
 MIN_CONTEXTS = 3
 MIN_SHARE = 0.5
-MIN_BITS = 4.0
 
 
 def _digits(value: Column) -> Column:
@@ -99,12 +98,14 @@ def _letters(text: Column) -> Column:
 
 
 def disclosing_terms(mentions: DataFrame, docs: DataFrame) -> DataFrame:
-    """(term, entity, bits) for terms that give an entity away.
+    """(term, entity, share) for terms that give an entity away.
 
     ``mentions`` has one row per entity found (entity, before, after); ``docs``
     has the texts, over which all occurrences of the candidates are counted.
     A context that is copied counts once, so that copies of a page do not make
-    its words telling.
+    its words telling.  A term that stands next to several entities has to make
+    this one likelier than it is among all mentions, so that words that go with
+    any address do not point to the most frequent one.
     """
     near = F.concat(
         F.slice(F.reverse(_letters("before")), 1, CONTEXT_WORDS), F.slice(_letters("after"), 1, CONTEXT_WORDS)
@@ -117,20 +118,21 @@ def disclosing_terms(mentions: DataFrame, docs: DataFrame) -> DataFrame:
     )
     pairs = staged(pairs, "entity-terms")
     if pairs.isEmpty():
-        return pairs.select("term", "entity", F.lit(0.0).alias("bits"))
+        return pairs.select("term", "entity", F.lit(0.0).alias("share"))
     total = mentions.count()
     entities = mentions.groupBy("entity").agg(F.count(F.lit(1)).alias("mentions"))
+    beside = contexts.groupBy("term").agg(F.count(F.lit(1)).alias("beside"))
     occurrences = (
         docs.select(F.explode(_letters("text")).alias("term"))
         .join(pairs.select("term").distinct(), "term", "left_semi")
         .groupBy("term").agg(F.count(F.lit(1)).alias("occurrences"))
     )
     share = F.col("together") / F.col("occurrences")
-    bits = F.log2(share / (F.col("mentions") / F.lit(total)))
+    likelier = F.col("together") / F.col("beside") > F.col("mentions") / F.lit(total)
     return (
-        pairs.join(occurrences, "term").join(entities, "entity")
-        .where((share >= MIN_SHARE) & (bits >= MIN_BITS))
-        .select("term", "entity", bits.alias("bits"))
+        pairs.join(occurrences, "term").join(beside, "term").join(entities, "entity")
+        .where((share >= MIN_SHARE) & (likelier | (F.col("together") == F.col("beside"))))
+        .select("term", "entity", share.alias("share"))
     )
 
 

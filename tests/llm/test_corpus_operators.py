@@ -173,6 +173,20 @@ def test_short_names_disclose(spark):
     assert spans[3] == "term:11:13" and spans[4] == "email:7:23,term:4:6"
 
 
+def test_terms_disclose_frequent_entities(spark):
+    # Made-up people and addresses.
+    def terms(rows):
+        frame = spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string")
+        found = disclosure.personal_spans(frame).collect()
+        return {s.value for r in found for s in r.terms}
+
+    alone = [f"{w} Zanzibar z.r@mail.example" for w in ("call", "yesterday", "new")]
+    assert terms(alone) == {"Zanzibar"}
+    # Two thirds of all mentions are of one address; "write" stands next to any.
+    often = [f"write {w} Zanzibar z.r@mail.example" for w in ("one", "two", "three", "four")]
+    assert terms([*often, "write five q.p@mail.example", "write six o.n@mail.example"]) == {"Zanzibar"}
+
+
 def test_misspelled_terms_are_found():
     trie = toxicity.LevenshteinTrie({"stupid": 4.0, "scum": 3.0})
     assert trie["stupid!"] == (4.0, True) and trie["stuupid"] == (4.0, False) and trie["stupd"] == (4.0, False)
