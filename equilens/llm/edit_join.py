@@ -1,11 +1,17 @@
-"""Lines that are equal but for a typing error, across all documents.
+"""Lines that are equal but for a few edits, across all documents.
+
+A tenth of the shorter line may differ, so a long line can have words changed.
 
 Two lines within ``edits`` edits of each other share a piece: cut one into
 ``edits + 1`` segments, and at least one segment appears unchanged in the other,
 near its own place.  So each line is stored under its segments, and looked up
 by those of its substrings that could be a segment of a line as long or a
-little shorter.  Pairs that meet are confirmed with a bit-parallel edit
-distance that only looks at a band around the diagonal.
+little shorter.  The number of those substrings grows with the cube of the
+edits, so lines from ``LONG`` characters on meet by anchors instead: the least
+hash of ``ANCHOR_CHARS`` characters in each window of a ``WINDOWS``-th of the
+line.  Two such lines meet if one window and its last anchor are unchanged,
+which a few changed places always leave; edits spread evenly over the whole
+line may not.  Pairs that meet are confirmed with a bit-parallel edit distance.
 
 Identical lines are merged first, so a line that a third of all documents share
 is joined once.
@@ -25,7 +31,12 @@ from equilens.llm.common import mapped, staged
 from equilens.llm.dart_minhash import components
 from equilens.llm.text_arrays import mixed, prefix_sums, span_hashes
 
-EDITS = 1
+#: One edit is allowed for so many characters of the shorter line, and one at least.
+CHARS_PER_EDIT = 10
+#: Lines from this length on meet by anchors.
+LONG = 80
+ANCHOR_CHARS = 16
+WINDOWS = 12
 #: Shorter lines are only compared for equality: an edit makes another word of them.
 MIN_CHARS = 12
 
@@ -46,23 +57,27 @@ def within(a: str, b: str, edits: int) -> bool:
         a, b = a[:-1], b[:-1]
     if max(len(a), len(b)) <= edits:
         return True
+    if len(a) > len(b):
+        a, b = b, a
+    if not a:
+        return len(b) <= edits
     places: dict[str, int] = {}
-    for i, letter in enumerate(b):
+    for i, letter in enumerate(a):
         places[letter] = places.get(letter, 0) | 1 << i
-    # Bit j of state k: the letters of a so far match the first j of b with k errors.
-    states = [(2 << k) - 1 for k in range(edits + 1)]
-    for i, letter in enumerate(a, 1):
+    # Bit i of up (down): the distance grows (shrinks) from the first i letters of a to one more.
+    every, last = (1 << len(a)) - 1, 1 << len(a) - 1
+    up, down, distance = every, 0, len(a)
+    for left, letter in zip(range(len(b) - 1, -1, -1), b, strict=True):
         at = places.get(letter, 0)
-        band = ((1 << 2 * edits + 1) - 1) << i >> edits
-        before, states = states, []
-        for k, state in enumerate(before):
-            reached = (state & at) << 1
-            if k:
-                reached |= before[k - 1] | before[k - 1] << 1 | states[k - 1] << 1
-            states.append(reached & band)
-        if not states[-1]:
+        level = at | down
+        same = ((at & up) + up ^ up) | level
+        grows, shrinks = down | every & ~(same | up), up & same
+        distance += bool(grows & last) - bool(shrinks & last)
+        if distance - left > edits:
             return False
-    return bool(states[-1] >> len(b) & 1)
+        grows, shrinks = (grows << 1 | 1) & every, shrinks << 1 & every
+        up, down = shrinks | every & ~(level | grows), grows & level
+    return distance <= edits
 
 
 def _segment(length: np.ndarray, i: int, edits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,9 +90,14 @@ def _segment(length: np.ndarray, i: int, edits: int) -> tuple[np.ndarray, np.nda
 
 @dataclass(frozen=True)
 class SegmentKeys:
-    """Emits (key, line, stored) rows: where a line is stored, and where it looks others up."""
+    """Emits (key, line, stored, null) rows: where a line is stored, and where it looks others up.
+
+    Only lines of ``shortest`` to ``longest`` characters are stored.
+    """
 
-    edits: int = EDITS
+    edits: int
+    shortest: int = MIN_CHARS
+    longest: int = 1 << 31
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,7 +119,7 @@ class SegmentKeys:
 
         for i in range(self.edits + 1):
             start, length = _segment(size, i, self.edits)
-            add(size, i, start, length, size >= MIN_CHARS, True)
+            add(size, i, start, length, (size >= self.shortest) & (size <= self.longest), True)
             for shorter in range(self.edits + 1):
                 other = size - shorter
                 start, length = _segment(other, i, self.edits)
@@ -108,37 +128,84 @@ class SegmentKeys:
                 high = min(i, shorter + (self.edits - i))
                 for shift in range(low, high + 1):
                     at = start + shift
-                    add(other, i, at, length, (other >= MIN_CHARS) & (at >= 0) & (at + length <= size), False)
+                    add(other, i, at, length, (other >= self.shortest) & (other <= self.longest) & (at >= 0) & (at + length <= size), False)
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(np.concatenate([k for k, _, _ in found])),
                 pa.array(np.concatenate([n for _, n, _ in found])),
                 pa.array(np.concatenate([np.full(len(k), s) for k, _, s in found])),
+                pa.nulls(sum(len(k) for k, _, _ in found), pa.int32()),
             ],
-            names=["key", "line_id", "stored"],
+            names=["key", "line_id", "stored", "size"],
         )
 
 
+def allowed_edits(length: int) -> int:
+    """Edits that a line may be away from one that is as long or longer."""
+    return max(1, length // CHARS_PER_EDIT)
+
+
+def anchors(line: str) -> np.ndarray:
+    """The least hashes of the windows of a line; a longer window's are among a shorter one's."""
+    sums = prefix_sums(np.frombuffer(line.encode("utf-32-le", "surrogatepass"), dtype="<u4"))
+    start = np.arange(len(line) - ANCHOR_CHARS + 1)
+    hashes = mixed(span_hashes(sums, start, start + ANCHOR_CHARS))
+    return np.unique(np.lib.stride_tricks.sliding_window_view(hashes, len(line) // WINDOWS).min(axis=1)).view(np.int64)
+
+
+@dataclass(frozen=True)
+class LineKeys:
+    """Emits the keys of ``SegmentKeys`` for short lines, by length, and the anchors of long ones with their ``size``; these have no ``stored``."""
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes: dict[int, list[int]] = {}
+        for length in range(MIN_CHARS, LONG):
+            classes.setdefault(allowed_edits(length), []).append(length)
+        for batch in batches:
+            for first in range(0, batch.num_rows, 2048):
+                part = batch.slice(first, 2048)
+                lines = part.column("line").to_pylist()
+                size = np.array([len(x) for x in lines])
+                for edits, lengths in classes.items():
+                    own = (size >= lengths[0]) & (size <= lengths[-1] + edits)
+                    if own.any():
+                        yield SegmentKeys(edits, lengths[0], lengths[-1]).keys(part.filter(pa.array(own)))
+                long = np.flatnonzero(size >= LONG)
+                if len(long):
+                    found = [anchors(lines[i]) for i in long]
+                    count = [len(x) for x in found]
+                    ids = np.repeat(part.column("line_id").to_numpy()[long], count)
+                    sizes = np.repeat(size[long].astype(np.int32), count)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate(found)), pa.array(ids), pa.nulls(len(ids), pa.bool_()), pa.array(sizes)],
+                        names=["key", "line_id", "stored", "size"],
+                    )
+
+
 @dataclass(frozen=True)
 class Verifier:
-    edits: int = EDITS
+    edits: int | None = None
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = [
-                within(a, b, self.edits)
+                within(a, b, self.edits or allowed_edits(min(len(a), len(b))))
                 for a, b in zip(batch.column("line_a").to_pylist(), batch.column("line_b").to_pylist(), strict=True)
             ]
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
-def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """All pairs (a, b) of different lines (line_id, line) within ``edits`` edits."""
-    keys = lines.transform(mapped, SegmentKeys(edits), "key bigint, line_id bigint, stored boolean")
-    stored = keys.where("stored").select("key", F.col("line_id").alias("x"))
-    sought = keys.where("not stored").select("key", F.col("line_id").alias("y"))
+def similar_lines(lines: DataFrame, edits: int | None = None) -> DataFrame:
+    """Pairs (a, b) of different lines (line_id, line) within ``edits`` edits; without a number, ``allowed_edits``."""
+    keys = lines.transform(mapped, SegmentKeys(edits) if edits else LineKeys(), "key bigint, line_id bigint, stored boolean, size int")
+    stored = keys.where("stored or stored is null").select("key", F.col("line_id").alias("x"), F.col("size").alias("size_x"))
+    sought = keys.where("not stored or stored is null").select("key", F.col("line_id").alias("y"), F.col("size").alias("size_y"))
+    # Anchors of lines whose lengths alone differ by more than the allowed edits need no look.
+    near = F.abs(F.col("size_x") - F.col("size_y")) * CHARS_PER_EDIT <= F.least("size_x", "size_y")
+    segments = F.col("size_x").isNull() & F.col("size_y").isNull() & (F.col("x") != F.col("y"))
     pairs = staged(
-        stored.join(sought, "key").where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(),
+        stored.join(sought, "key").where(segments | ((F.col("x") < F.col("y")) & near))
+        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(),
         "line-pairs",
     )
     needed = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
@@ -150,11 +217,11 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     )
 
 
-def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = EDITS) -> DataFrame:
+def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int | None = None) -> DataFrame:
     """Every line that has a word, with its class of nearly equal lines.
 
     Returns the document's id, ``line_no`` (from 0), ``class_id``, ``n_links``
-    (different lines within ``edits`` edits of this one) and ``kept``, true for
+    (different lines that ``similar_lines`` finds for this one) and ``kept``, true for
     the first line of each class by document id and place.  Classes join lines
     that are linked directly or through others.  Null texts and blank lines
     give no rows; documents with the same id are told apart by their text only

@@ -220,6 +220,17 @@ def test_edit_distance_and_line_links(spark):
         assert {(r.a, r.b) for r in edit_join.similar_lines(frame, edits).collect()} == expected
 
 
+def test_long_lines_with_changed_words_are_linked(spark):
+    rng = random.Random(8)
+    rows = []
+    for n in (4, 8, 15, 40, 90):
+        line = [*prose(rng, n).split(), "between", *prose(rng, n).split()]
+        changed = [x if x != "between" else "betwixt" for x in line]
+        rows += [" ".join(line), " ".join(changed), prose(rng, 2 * n)]
+    frame = spark.createDataFrame(list(enumerate(rows)), "line_id bigint, line string")
+    assert {(r.a, r.b) for r in edit_join.similar_lines(frame).collect()} == {(i, i + 1) for i in range(0, len(rows), 3)}
+
+
 def test_evidence_settles_the_language(spark):
     rng = random.Random(3)
     word = {"de": "schen ung der", "en": "the ing and"}
