@@ -16,6 +16,7 @@ from equilens.llm import (
     disclosure,
     edit_join,
     language_id,
+    language_model,
     repeated_spans,
     source_mix,
     token_blocks,
@@ -99,3 +100,10 @@ def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document is left without long strings that occur elsewhere."""
     return repeated_spans.remove_repeats(corpus_table(spark, base_dir, "documents")).drop("kept_text")
+
+
+def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How probable each document is under a model of the others.  A fifth of the ids is never learnt from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    scores = language_model.score_texts(corpus_table(spark, base_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
