@@ -8,20 +8,23 @@ for each output table) and derive all tables from that copy.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from equilens.functions.text import INDEX_SYMBOL
 from equilens.operators import dashboard
 from equilens.operators import fundamentals as fx
 from equilens.operators import page_progress
-from equilens.operators.columns import dedupe_by_key
+from equilens.operators.columns import dedupe_by_key, reset_tables
 from equilens.operators.html_pages import PAGE_PARTS, page_parts
 from equilens.operators.ordering import with_sequence
 from equilens.session import shared_path
-from equilens.sources.tables import read_table, table_path, write_parquet, write_tables
+from equilens.sources.tables import read_table, table_exists, table_path, write_parquet, write_tables
 from equilens.sources.universe import scan_universe
 
 
@@ -178,25 +181,33 @@ def pending_page_loads(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- load jobs ---------------------------------------------------------------
 
 
-def _status(spark: SparkSession, written: dict[str, str]) -> DataFrame:
-    frames = [spark.read.parquet(path).groupBy().count().select(F.lit(name).alias("table"), F.col("count").alias("rows"), F.lit(path).alias("path")) for name, path in written.items()]
+def _status(spark: SparkSession, written: dict[str, str], read: Callable[[str], DataFrame] | None = None) -> DataFrame:
+    read = read or spark.read.parquet
+    frames = [
+        read(path).groupBy().count().select(F.lit(name).alias("table"), F.col("count").alias("rows"), F.lit(path).alias("path"))
+        for name, path in written.items()
+    ]
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
 
 
-def extract_all(spark: SparkSession, universe: DataFrame, parts: DataFrame) -> dict[str, DataFrame]:
-    """All fundamentals outputs from parsed pages."""
-    chosen = fx.chosen_pages(fx.resolve_pages(universe, parts))
+def extract_chosen(chosen: DataFrame, parts: DataFrame) -> dict[str, DataFrame]:
+    """The three fundamentals tables from the chosen pages of some stocks."""
     return {
         "summary": fx.extract_summary(chosen, parts),
         "earnings": fx.extract_earnings(chosen, parts),
         "ownership": fx.ownership_table(fx.ownership_cells(chosen, parts)),
-        "page_rejects": fx.page_rejects(parts),
     }
 
 
+def extract_all(spark: SparkSession, universe: DataFrame, parts: DataFrame) -> dict[str, DataFrame]:
+    """All fundamentals outputs from parsed pages."""
+    chosen = fx.chosen_pages(fx.resolve_pages(universe, parts))
+    return extract_chosen(chosen, parts) | {"page_rejects": fx.page_rejects(parts)}
+
+
 def load_fundamentals(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
     """Parse pages once, then write summary, earnings, ownership and the page quarantine.
 
@@ -239,50 +250,96 @@ def serve_fundamentals(spark: SparkSession, source_dir: str, target_root: str |
     return stored_views(spark, target_root)
 
 
-# Keys that identify one row of each fundamentals table, for the post-append dedupe.
+# Keys that identify one row of each fundamentals table.
 TABLE_KEYS = {"summary": ["stock_name"], "earnings": ["stock_name", "quarter"], "ownership": ["StockName", "Quarter"]}
 
+#: The parsed page of every stock to load, dealt into batches.
+BATCHED_PAGES = StructType([*PAGE_PARTS.fields, StructField("stock_name", StringType()), StructField("batch_no", IntegerType())])
 
-def load_fundamentals_batched(
-    spark: SparkSession, source_dir: str, target_root: str | None = None, batch_size: int = 5
-) -> DataFrame:
-    """Append fundamentals in batches of ``batch_size`` stocks, then remove duplicates.
 
-    Nothing of an earlier load stays in the targets.  Every stock is assigned
-    a batch by its sheet order, and one task appends whole batches: when it
-    fails, Spark repeats that task alone and keeps nothing of the failed try.
-    The final step keeps one row per key, the one of the lowest ``load_seq``.
-    """
-    target_root = target_root or shared_path(spark, "fundamentals_batched")
-    parsed_path = f"{target_root}/_parsed_pages"
-    write_parquet(_parts(spark, source_dir), parsed_path)
-    parts = spark.read.schema(PAGE_PARTS).parquet(parsed_path)
-    universe = _universe(spark, source_dir)
-    resolved = fx.resolve_pages(universe, parts)
-    chosen = fx.chosen_pages(resolved)
+def _planned_batches(spark: SparkSession, source_dir: str, batch_size: int) -> DataFrame:
+    """The parsed page of every stock to load, with its batch: ``batch_size`` stocks at a time in sheet order."""
+    parts = _parts_once(spark, source_dir)
+    resolved = fx.resolve_pages(_universe(spark, source_dir), parts)
     first_ordinal = resolved.groupBy("symbol").agg(F.min("ordinal").alias("ordinal"))
     batches = with_sequence(first_ordinal, ["ordinal"], "position").select(
         F.col("symbol").alias("stock_name"), F.call_function("div", F.col("position"), F.lit(batch_size)).cast("int").alias("batch_no")
     )
-    chosen = chosen.join(batches, "stock_name")
-    outputs = {
-        "summary": fx.extract_summary(chosen, parts).join(chosen.select("stock_name", "load_seq", "batch_no"), "stock_name"),
-        "earnings": fx.extract_earnings(chosen, parts).join(chosen.select("stock_name", "load_seq", "batch_no"), "stock_name"),
-        "ownership": fx.ownership_table(fx.ownership_cells(chosen, parts)).join(
-            chosen.select(F.col("stock_name").alias("StockName"), "load_seq", "batch_no"), "StockName"
-        ),
-    }
+    return fx.chosen_pages(resolved).join(batches, "stock_name").join(parts, "load_seq").select(BATCHED_PAGES.fieldNames())
 
-    def append_then_dedupe(name: str, df: DataFrame) -> Callable[[str], None]:
-        def write(path: str) -> None:
-            staged = shared_path(spark, "appended", name)
-            df.repartition("batch_no").write.parquet(staged)
-            appended = spark.read.parquet(staged)
-            columns = [c for c in df.columns if c not in ("load_seq", "batch_no")]
-            best = dedupe_by_key(appended, TABLE_KEYS[name], ["load_seq", "batch_no"]).select(*columns)
-            write_parquet(best, path)
 
-        return write
+def _load_batch(spark: SparkSession, state: str, batch_no: int) -> None:
+    """Extract one batch into folders of its own, then enter it in the ledger."""
+    pages = spark.read.schema(BATCHED_PAGES).parquet(f"{state}/pages").where(F.col("batch_no") == batch_no)
+    chosen = pages.select("stock_name", "load_seq")
+    # Listed rows can share a page, which is parsed once.
+    outputs = extract_chosen(chosen, pages.drop("stock_name", "batch_no").dropDuplicates(["load_seq"]))
+    for name, df in outputs.items():
+        df.write.mode("overwrite").parquet(f"{state}/{name}/batch_no={batch_no}")
+    done = chosen.agg(F.sort_array(F.collect_list("stock_name")).alias("stocks"), F.current_timestamp().alias("finished_at"))
+    done.write.mode("overwrite").parquet(f"{state}/ledger/batch_no={batch_no}")
 
-    writers = {name: append_then_dedupe(name, df) for name, df in outputs.items()}
-    return _status(spark, write_tables(writers, target_root))
+
+def finished_batches(spark: SparkSession, state: str) -> DataFrame:
+    """The ledger of a batched load: every finished batch with its stocks."""
+    schema = "batch_no int, stocks array<string>, finished_at timestamp"
+    if not table_exists(spark, f"{state}/ledger"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{state}/ledger")
+
+
+def load_fundamentals_batched(
+    spark: SparkSession,
+    source_dir: str,
+    target_root: str | None = None,
+    batch_size: int = 5,
+    state: str | None = None,
+    table_prefix: str | None = None,
+    attempts: int = 3,
+    pause_seconds: float = 1.0,
+    parallel: int = 4,
+) -> DataFrame:
+    """Load fundamentals ``batch_size`` stocks at a time, then put the batches together without duplicates.
+
+    Pages are parsed and dealt into batches once.  Each batch is loaded on its own,
+    ``parallel`` of them side by side; a failed one is repeated after a pause, up to
+    ``attempts`` times.  Finished batches are entered in a ledger in the folder
+    ``state``.  After a stop, call again with the same ``state``: finished batches
+    are skipped and the rest is loaded, with the pages as they were.
+
+    The tables go to ``target_root``, or with ``table_prefix`` to catalog tables
+    whose names start with it.  Those are dropped first.  Nothing of an earlier load
+    stays in the targets.
+    """
+    state = state or shared_path(spark, "fundamentals_batches")
+    if not table_exists(spark, f"{state}/pages/_SUCCESS"):
+        planned = _planned_batches(spark, source_dir, batch_size)
+        planned.hint("rebalance", "batch_no").write.mode("overwrite").partitionBy("batch_no").parquet(f"{state}/pages")
+
+    def load(batch_no: int) -> None:
+        for attempt in range(1, attempts + 1):
+            try:
+                return _load_batch(spark, state, batch_no)
+            except Exception:
+                if attempt == attempts:
+                    raise
+                time.sleep(pause_seconds)
+
+    # One number for every few stocks; without any stock there is one empty batch.
+    pages = spark.read.schema(BATCHED_PAGES).parquet(f"{state}/pages")
+    planned = {row.batch_no for row in pages.select("batch_no").distinct().collect()} or {0}
+    finished = {row.batch_no for row in finished_batches(spark, state).select("batch_no").collect()}
+    with ThreadPoolExecutor(parallel) as pool:
+        list(pool.map(load, sorted(planned - finished)))
+
+    def loaded(name: str) -> DataFrame:
+        return dedupe_by_key(spark.read.parquet(f"{state}/{name}"), TABLE_KEYS[name], ["batch_no"]).drop("batch_no")
+
+    if table_prefix is not None:
+        names = {name: f"{table_prefix}{name}" for name in TABLE_KEYS}
+        reset_tables(spark, list(names.values()))
+        for name, table in names.items():
+            loaded(name).write.saveAsTable(table)
+        return _status(spark, names, spark.table)
+    writers = {name: (lambda path, name=name: write_parquet(loaded(name), path)) for name in TABLE_KEYS}
+    return _status(spark, write_tables(writers, target_root or shared_path(spark, "fundamentals_batched")))

@@ -1,9 +1,10 @@
 """Downloading price CSVs for a request table, in batches, on the executors.
 
 The caller supplies the transport: a picklable callable ``url -> (status,
-body, error)``.  Requests are grouped into batches of ``batch_size``; every
-task sends its batches one after another, with a pause between them.  Each
-request is tried once per call, and a failing request yields a row with a null
+body, error)``.  Requests are grouped into batches of ``batch_size``.  All
+requests of a batch are sent at once, so a batch takes about as long as its slowest
+answer; every task sends its batches one after another, with a pause between them.
+Each request is tried once per call, and a failing request yields a row with a null
 status and the error text instead of failing the task, so one failure never
 stops the others.
 """
@@ -14,6 +15,7 @@ import datetime as dt
 import sys
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -41,6 +43,13 @@ FETCHED = StructType(
 
 
 def _fetcher(transport: Transport, attempt: int, pause_seconds: float):
+    def answer(url: str) -> tuple:
+        try:
+            response = transport(url)
+        except Exception as exc:
+            response = None, None, f"{type(exc).__name__}: {exc}"
+        return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), *response
+
     def fetch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last_batch = None
         # An Arrow frame can hold several batches, and a batch can go on in the next frame.
@@ -48,17 +57,9 @@ def _fetcher(transport: Transport, attempt: int, pause_seconds: float):
             if pause_seconds and last_batch is not None and batch_no != last_batch:
                 time.sleep(pause_seconds)
             last_batch = batch_no
-            out = []
-            for row in frame.itertuples(index=False):
-                try:
-                    status, body, error = transport(row.url)
-                except Exception as exc:
-                    status, body, error = None, None, f"{type(exc).__name__}: {exc}"
-                out.append(
-                    (row.request_id, row.stock, row.url, row.batch_no, attempt,
-                     dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), status, body, error)
-                )
-            result = pd.DataFrame(out, columns=FETCHED.fieldNames())
+            with ThreadPoolExecutor(max_workers=len(frame)) as senders:
+                answers = pd.DataFrame(senders.map(answer, frame["url"]), columns=["fetched_at", "status", "body", "error"])
+            result = frame.reset_index(drop=True).join(answers).assign(attempt=attempt)[FETCHED.fieldNames()]
             result["status"] = result["status"].astype("Int32")
             yield result
 

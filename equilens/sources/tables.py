@@ -47,7 +47,8 @@ def write_tables(tables: dict[str, Callable[[str], None]], root: str) -> dict[st
     return folders
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """A path as Hadoop names it, and the file system it is in."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -59,16 +60,17 @@ def publish_table(df: DataFrame, path: str) -> str:
     The rows are first written to a new sibling folder; only a complete write
     is renamed into place.  A table already at ``path`` is renamed aside (to
     ``<path>.replaced-<id>``) rather than deleted, so the previous version
-    stays recoverable, and is renamed back if the new one cannot be published.  This also allows replacing a table the plan reads.
+    stays recoverable, and is renamed back if the new one cannot be
+    published.  This also allows replacing a table the plan reads.
     """
     spark = df.sparkSession
     token = uuid.uuid4().hex
     staging = f"{path.rstrip('/')}.staging-{token}"
     df.write.parquet(staging)
-    target, fs = _hadoop_path(spark, path)
-    staged, _ = _hadoop_path(spark, staging)
+    target, fs = hadoop_path(spark, path)
+    staged, _ = hadoop_path(spark, staging)
     replaces = fs.exists(target)
-    aside, _ = _hadoop_path(spark, f"{path.rstrip('/')}.replaced-{token}")
+    aside, _ = hadoop_path(spark, f"{path.rstrip('/')}.replaced-{token}")
     if replaces and not fs.rename(target, aside):
         raise OSError(f"could not move the previous table at {path} aside")
     published = False
@@ -84,5 +86,5 @@ def publish_table(df: DataFrame, path: str) -> str:
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is anything at ``path``."""
-    found, fs = _hadoop_path(spark, path)
+    found, fs = hadoop_path(spark, path)
     return fs.exists(found)

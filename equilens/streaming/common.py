@@ -1,12 +1,9 @@
 """Shared pieces of the incremental (file stream) loaders.
 
-Each loader reads a landing folder as a file stream with a declared schema
-and a checkpoint, and handles every micro-batch in ``foreachBatch`` by
-overwriting a folder named after the batch id.  A batch replayed after a stop
-therefore rewrites its own output instead of appending it twice, and the
-file source's checkpoint makes a restart pick up exactly the unprocessed
-files.  The published table is compacted from the batch folders after the
-stream has drained.
+Each loader reads a landing folder as a file stream with a declared schema and a
+checkpoint, and merges every micro-batch into its tables in ``foreachBatch``.  The
+checkpoint makes a restart pick up exactly the unprocessed files; a batch that was
+cut off comes again under its old number, which the merge step recognises.
 """
 
 from __future__ import annotations

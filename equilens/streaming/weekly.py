@@ -1,50 +1,49 @@
 """Weekly bars maintained from daily rows arriving as files, late rows included.
 
-A streaming aggregation keyed by (stock, year, week) keeps each week's
-running state in the state store: the smallest ``(date, open is null, open)``
-and largest ``(date, close is not null, close)`` keys give the week's open
-and close, plus the running high and low.  There is no watermark, because no
-late row may be dropped; the state holds one row per stock-week, which grows
-with the calendar and the universe, not with repeated or late rows (use the
-RocksDB state store provider for large universes).  In update mode each
-micro-batch emits only the weeks it touched; they are written to a folder
-named after the batch id, and the published table keeps, per week, the row
-of the latest batch.
+Each micro-batch rolls its own rows up and merges them into the weekly table at
+once, rewriting only the years it has rows for.  A stored week keeps, beside its
+four prices, the keys that decide its open and close: the smallest ``(date, open is
+null, open)`` and the largest ``(date, close is not null, close)``.  Smallest and
+largest values can be merged in any order and any number of times, so rows may come
+late or twice, and no state is held between batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from equilens.functions.calendar import with_calendar_week
 from equilens.operators.weekly import PRICE_KEYS, WEEK_KEYS
 from equilens.schemas import DAILY_PRICES
-from equilens.sources.tables import publish_table
-from equilens.streaming.common import batch_path, drain, file_stream
+from equilens.streaming.common import drain, file_stream
+from equilens.streaming.merge import merge_batch
 
-UPDATES = "updates"
+WEEK_PRICES = ["week_open", "week_high", "week_low", "week_close"]
 
 
-def running_weeks(daily: DataFrame) -> DataFrame:
-    """Mergeable weekly state: min/max over ordered structs instead of first/last."""
-    days = with_calendar_week(daily.select(*PRICE_KEYS))
-    return days.groupBy(*WEEK_KEYS).agg(
-        F.min(F.struct(F.col("date"), F.col("open").isNull(), F.col("open"))).alias("open_key"),
-        F.max("high").alias("week_high"),
-        F.min("low").alias("week_low"),
-        F.max(F.struct(F.col("date"), F.col("close").isNotNull(), F.col("close"))).alias("close_key"),
+def merged_weeks(weeks: DataFrame) -> DataFrame:
+    """One row per stock and week from any number of partial ones."""
+    whole = weeks.groupBy(*WEEK_KEYS).agg(
+        F.min("open_key").alias("open_key"),
+        F.max("week_high").alias("week_high"),
+        F.min("week_low").alias("week_low"),
+        F.max("close_key").alias("close_key"),
     )
+    return whole.withColumns({"week_open": F.col("open_key.open"), "week_close": F.col("close_key.close")})
 
 
-def weekly_from_state(state: DataFrame) -> DataFrame:
-    return state.select(
+def partial_weeks(daily: DataFrame) -> DataFrame:
+    """The weeks of some daily rows, with the keys that let them merge with others."""
+    days = with_calendar_week(daily.select(*PRICE_KEYS))
+    keyed = days.select(
         *WEEK_KEYS,
-        F.col("open_key.open").alias("week_open"),
-        "week_high",
-        "week_low",
-        F.col("close_key.close").alias("week_close"),
+        F.struct(F.col("date"), F.col("open").isNull().alias("missing"), F.col("open")).alias("open_key"),
+        F.col("high").alias("week_high"),
+        F.col("low").alias("week_low"),
+        F.struct(F.col("date"), F.col("close").isNotNull().alias("given"), F.col("close")).alias("close_key"),
     )
+    return merged_weeks(keyed)
 
 
 def ingest_weekly_bars(
@@ -55,15 +54,10 @@ def ingest_weekly_bars(
     checkpoint: str,
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
-    """Drain the landing folder of daily rows and publish the weekly table at ``target``."""
+    """Drain the landing folder of daily rows batch by batch into the weekly table at ``target``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        weekly_from_state(batch).write.mode("overwrite").parquet(batch_path(f"{state_root}/{UPDATES}", batch_id))
+        merge_batch(partial_weeks(batch), batch_id, target, state_root, "current_year", merged_weeks)
 
-    stream = file_stream(spark, landing, DAILY_PRICES, max_files_per_trigger=max_files_per_trigger)
-    drain(running_weeks(stream), checkpoint, handle, output_mode="update")
-    updates = spark.read.parquet(f"{state_root}/{UPDATES}")
-    latest = Window.partitionBy(*WEEK_KEYS).orderBy(F.col("batch_id").desc())
-    current = updates.withColumn("rn", F.row_number().over(latest)).where("rn = 1").drop("rn", "batch_id")
-    publish_table(current, target)
-    return spark.read.parquet(target)
+    drain(file_stream(spark, landing, DAILY_PRICES, max_files_per_trigger=max_files_per_trigger), checkpoint, handle)
+    return spark.read.parquet(target).select(*WEEK_KEYS, *WEEK_PRICES)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import sys
+import time
 
 import pytest
 from pyspark import cloudpickle
@@ -96,6 +97,22 @@ def test_fetch_isolates_failures_and_retry_goes_on_until_answered(spark, scratch
     assert [r.stock for r in again.collect()] == ["S0"]
 
 
+def test_a_batch_of_slow_answers_takes_about_as_long_as_one(spark):
+    reqs = spark.range(70).selectExpr("id AS request_id", "'S' AS stock", "concat('https://feed.test/', id) AS url", "0 AS batch_no")
+
+    def slow(url):
+        started = time.time()
+        time.sleep(1)
+        if url.endswith("/13"):
+            raise TimeoutError("no answer")
+        return 200, str(started), None
+
+    got = {r.request_id: r for r in fetch_payloads(reqs, slow).collect()}
+    assert len(got) == 70 and "no answer" in got[13].error and got[13].status is None
+    started = [float(r.body) for r in got.values() if r.status == 200]
+    assert len(started) == 69 and max(started) - min(started) < 1
+
+
 def test_batches_run_side_by_side_with_a_pause_between(spark):
     reqs = spark.range(12).selectExpr("id AS request_id", "'S' AS stock", "'https://feed.test/ok' AS url")
     fetched = fetch_payloads(reqs, lambda url: (200, "", None), batch_size=2, pause_seconds=0.4, parallel=2)
@@ -114,7 +131,7 @@ def test_batches_run_side_by_side_with_a_pause_between(spark):
 def test_failed_publish_leaves_the_old_table(spark, scratch, monkeypatch):
     path = f"{scratch}/published"
     tables.publish_table(spark.range(3), path)
-    real = tables._hadoop_path
+    real = tables.hadoop_path
 
     class Failing:
         """Renames everything but the new table."""
@@ -128,7 +145,7 @@ def test_failed_publish_leaves_the_old_table(spark, scratch, monkeypatch):
         def rename(self, a, b):
             return False if ".staging-" in a.toString() else self.store.rename(a, b)
 
-    monkeypatch.setattr(tables, "_hadoop_path", lambda s, p: (real(s, p)[0], Failing(real(s, p)[1])))
+    monkeypatch.setattr(tables, "hadoop_path", lambda s, p: (real(s, p)[0], Failing(real(s, p)[1])))
     with pytest.raises(OSError):
         tables.publish_table(spark.range(9), path)
     assert spark.read.parquet(path).count() == 3

@@ -207,6 +207,40 @@ def test_load_jobs_write_the_same_tables(spark, sf_dir, scratch):
     assert_same_bag(rows(spark.read.parquet(plain["summary"].path)), rows(jobs.extract_summary(spark, sf_dir)))
 
 
+def test_stopped_batched_load_resumes(spark, sf_dir, scratch, monkeypatch):
+    state, prefix = f"{scratch}/batched_state", "equilens_resumed_"
+    spark.sql(f"CREATE TABLE {prefix}summary AS SELECT 'left over' AS stock_name")
+    real, calls = jobs._load_batch, []
+
+    def failing(session, folder, batch_no):
+        calls.append(batch_no)
+        if batch_no == 0 and calls.count(0) == 1:
+            real(session, folder, batch_no)  # everything but its answer arrives
+            raise ConnectionError("made up")
+        if batch_no == 1 and len(calls) < 10:
+            raise ConnectionError("made up")
+        return real(session, folder, batch_no)
+
+    monkeypatch.setattr(jobs, "_load_batch", failing)
+    load = lambda: jobs.load_fundamentals_batched(
+        spark, sf_dir, batch_size=3, state=state, table_prefix=prefix, attempts=2, pause_seconds=0, parallel=1
+    )
+    with pytest.raises(ConnectionError):
+        load()
+    before = {r.batch_no for r in jobs.finished_batches(spark, state).collect()}
+    assert calls[:4] == [0, 0, 1, 1] and 0 in before and 1 not in before
+    calls[:] = [None] * 10
+    status = {r.table: r.rows for r in load().collect()}
+    assert set(calls[10:]).isdisjoint(before) and 1 in calls[10:]
+    loaded = [s for r in jobs.finished_batches(spark, state).collect() for s in r.stocks]
+    plain = {r.table: r for r in jobs.load_fundamentals(spark, sf_dir, f"{scratch}/plain_load").collect()}
+    assert len(loaded) == len(set(loaded)) > 3
+    for name in ("summary", "earnings", "ownership"):
+        table = rows(spark.table(f"{prefix}{name}"))
+        assert_same_bag(table, rows(spark.read.parquet(plain[name].path)))
+        assert status[name] == len(table)
+
+
 def test_stock_profile_gathers_the_separate_tables(spark, sf_dir):
     profile = {r.STOCK: r for r in jobs.stock_profile(spark, sf_dir).collect()}
     summary = {r.STOCK: r for r in jobs.summary_view(spark, sf_dir).collect()}

@@ -105,7 +105,7 @@ def test_merge_is_idempotent(spark, sf_dir):
 
 
 def test_publish_replaces_a_table_it_reads(spark, scratch):
-    path = f"{scratch}/published"
+    path = f"{scratch}/published_over_itself"
     spark.range(3).write.parquet(path)
     publish_table(spark.read.parquet(path).withColumn("id", F.col("id") + 10), path)
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [10, 11, 12]

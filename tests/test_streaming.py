@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Window
+import shutil
+
+import pytest
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from equilens.operators import fundamentals as fx
@@ -10,6 +13,7 @@ from equilens.operators import prices, weekly
 from equilens.operators.html_pages import page_parts
 from equilens.sources.tables import read_table, table_path
 from equilens.sources.universe import scan_universe
+from equilens.streaming.merge import applied_batches, merge_batch
 from equilens.streaming.pages import ingest_pages
 from equilens.streaming.prices import ingest_prices
 from equilens.streaming.weekly import ingest_weekly_bars
@@ -27,14 +31,51 @@ def test_price_stream_resumes_and_matches_batch(spark, sf_dir, scratch):
     root = f"{scratch}/price_stream"
     run = lambda: ingest_prices(spark, f"{root}/landing", f"{root}/state", f"{root}/daily", f"{root}/ckpt")
     _land(payloads, ["fetched_at", "request_id"], f"{root}/landing", [1, 2])
-    first = run().count()
+    first = rows(run())
+    # What has been read so far is already in the table.
+    assert_same_bag(first, rows(prices.clean_bars(spark.read.schema(payloads.schema).parquet(f"{root}/landing"))))
     _land(payloads, ["fetched_at", "request_id"], f"{root}/landing", [3, 4, 5])
     final = rows(run())
-    assert first <= len(final)
     assert_same_bag(final, rows(prices.clean_bars(payloads)))
     assert_same_bag(rows(run()), final)
 
 
+class Stopped(Exception):
+    """Stands for a driver that is lost in the middle of a batch."""
+
+
+@pytest.mark.parametrize("lost_step", ["partitions", "log"])
+def test_stopped_batch_is_finished_on_replay(spark, scratch, monkeypatch, lost_step):
+    root = f"{scratch}/stopped_{lost_step}"
+    table, log = f"{root}/table", f"{root}/log"
+    biggest = lambda df: df.groupBy("key").agg(F.max("value").alias("value"), F.max("part").alias("part"))
+    merge = lambda items, n: merge_batch(spark.createDataFrame(items, "key int, value int, part int"), n, table, log, "part", biggest)
+    stored = lambda: sorted(tuple(r) for r in spark.read.parquet(table).select("key", "value", "part").collect())
+    merge([(1, 5, 0), (2, 5, 1)], 0)
+
+    real = DataFrameWriter.parquet
+
+    def failing(writer, path, *args, **kwargs):
+        if lost_step == "partitions" and path == table:
+            shutil.rmtree(f"{table}/part=0")  # the old partition is gone, the new one not there yet
+            raise Stopped
+        if lost_step == "log" and "/applied/" in path:
+            raise Stopped
+        return real(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", failing)
+    with pytest.raises(Stopped):
+        merge([(1, 7, 0), (3, 1, 0)], 1)
+    monkeypatch.setattr(DataFrameWriter, "parquet", real)
+    for _ in range(2):  # the replay, and one more
+        merge([(1, 7, 0), (3, 1, 0)], 1)
+        assert stored() == [(1, 7, 0), (2, 5, 1), (3, 1, 0)]
+    merge([], 2)
+    assert stored() == [(1, 7, 0), (2, 5, 1), (3, 1, 0)]
+    log_rows = {r.batch_id: (r.rows, r.partitions) for r in applied_batches(spark, log).collect()}
+    assert log_rows == {0: (2, 2), 1: (2, 1), 2: (0, 0)}
+
+
 def test_weekly_stream_with_late_rows_matches_batch(spark, sf_dir, scratch):
     daily = read_table(spark, sf_dir, "daily_prices")
     # Deliver the newest rows first so older weeks arrive late.
