@@ -30,7 +30,9 @@ from pyspark.sql import functions as F
 from equilens.llm.common import mapped, staged
 from equilens.llm.text_arrays import mixed, utf8, word_hashes
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
+#: The counts of so many blocks are added up in one task.
+BLOCKS_A_PART = 4
 #: One block in so many teaches the weights, and the first of every task.
 TEACHING = 8
 #: Ratios of estimates are put together when they differ by less than this part of a doubling.
@@ -127,7 +129,7 @@ def _counts_elsewhere(blocks: DataFrame) -> DataFrame:
     Also returns, once for each part of the vocabulary, how many different learnt
     words are in it and how often they occur.
     """
-    parts = max(1, blocks.count())
+    parts = math.ceil(blocks.count() / BLOCKS_A_PART) or 1
     edges = np.array([part * 2**64 // parts for part in range(1, parts)], dtype=np.uint64)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -73,7 +73,7 @@ def model_texts():
     return [*texts, None, "", " \n", "unseen words only", "word " * 3000, texts[0], texts[0]]
 
 
-@pytest.mark.parametrize("size", [2000, 16 << 20])
+@pytest.mark.parametrize("size", [2000, 4 << 20])
 def test_model_counts(spark, monkeypatch, size):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", size)
     rows = [(i, text, "x", 0) for i, text in enumerate(model_texts())]
