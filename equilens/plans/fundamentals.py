@@ -24,7 +24,7 @@ from equilens.operators.columns import dedupe_by_key, reset_tables
 from equilens.operators.html_pages import PAGE_PARTS, page_parts
 from equilens.operators.ordering import with_sequence
 from equilens.session import shared_path
-from equilens.sources.tables import read_table, table_exists, table_path, write_parquet, write_tables
+from equilens.sources.tables import publish_table, read_table, table_exists, table_path, write_parquet, write_tables
 from equilens.sources.universe import scan_universe
 
 
@@ -36,13 +36,15 @@ def _parts(spark: SparkSession, source_dir: str) -> DataFrame:
     return page_parts(read_table(spark, source_dir, "stock_pages"))
 
 
-def _parts_once(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Parsed parts checkpointed to the shared checkpoint folder.
+def parsed_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parsed parts, written once to the shared folder.
 
-    Page choice and extraction both read the parts; without the checkpoint
-    each branch would run the Python parse over every page again.
+    Page choice and extraction both read the parts; without the copy each branch
+    would run the Python parse over every page again.  Each reads its columns only.
     """
-    return _parts(spark, source_dir).checkpoint(eager=True)
+    path = shared_path(spark, "parsed_pages")
+    _parts(spark, source_dir).write.parquet(path)
+    return spark.read.schema(PAGE_PARTS).parquet(path)
 
 
 def _chosen(spark: SparkSession, source_dir: str, parts: DataFrame) -> DataFrame:
@@ -78,13 +80,13 @@ def summary_label_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def extract_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-stock summary of the 22 fundamentals metrics."""
-    parts = _parts_once(spark, source_dir)
+    parts = parsed_pages(spark, source_dir)
     return fx.extract_summary(_chosen(spark, source_dir, parts), parts)
 
 
 def extract_earnings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarterly earnings per stock."""
-    parts = _parts_once(spark, source_dir)
+    parts = parsed_pages(spark, source_dir)
     return fx.extract_earnings(_chosen(spark, source_dir, parts), parts)
 
 
@@ -95,13 +97,13 @@ def earnings_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ownership_long(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ownership grid cells as (owner, quarter, percentage) rows."""
-    parts = _parts_once(spark, source_dir)
+    parts = parsed_pages(spark, source_dir)
     return fx.ownership_long(fx.ownership_cells(_chosen(spark, source_dir, parts), parts))
 
 
 def ownership_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ownership pivoted to one column per owner type."""
-    parts = _parts_once(spark, source_dir)
+    parts = parsed_pages(spark, source_dir)
     return fx.ownership_table(fx.ownership_cells(_chosen(spark, source_dir, parts), parts))
 
 
@@ -155,7 +157,7 @@ def stock_ownership_drilldown(spark: SparkSession, source_dir: str, stock: str |
 
 def stock_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every summarised stock's metrics, earnings, ownership and chart bounds in one row."""
-    parts = _parts_once(spark, source_dir)
+    parts = parsed_pages(spark, source_dir)
     chosen = _chosen(spark, source_dir, parts)
     return fx.stock_profiles(
         fx.extract_summary(chosen, parts),
@@ -218,7 +220,7 @@ def load_fundamentals(spark: SparkSession, source_dir: str, target_root: str | N
     write_parquet(_parts(spark, source_dir), parsed_path)
     parts = spark.read.schema(PAGE_PARTS).parquet(parsed_path)
     outputs = extract_all(spark, _universe(spark, source_dir), parts)
-    writers = {name: (lambda path, df=df: write_parquet(df, path)) for name, df in outputs.items()}
+    writers = {name: (lambda path, df=df: publish_table(df, path)) for name, df in outputs.items()}
     return _status(spark, write_tables(writers, target_root))
 
 
@@ -259,7 +261,7 @@ BATCHED_PAGES = StructType([*PAGE_PARTS.fields, StructField("stock_name", String
 
 def _planned_batches(spark: SparkSession, source_dir: str, batch_size: int) -> DataFrame:
     """The parsed page of every stock to load, with its batch: ``batch_size`` stocks at a time in sheet order."""
-    parts = _parts_once(spark, source_dir)
+    parts = parsed_pages(spark, source_dir)
     resolved = fx.resolve_pages(_universe(spark, source_dir), parts)
     first_ordinal = resolved.groupBy("symbol").agg(F.min("ordinal").alias("ordinal"))
     batches = with_sequence(first_ordinal, ["ordinal"], "position").select(
@@ -341,5 +343,5 @@ def load_fundamentals_batched(
         for name, table in names.items():
             loaded(name).write.saveAsTable(table)
         return _status(spark, names, spark.table)
-    writers = {name: (lambda path, name=name: write_parquet(loaded(name), path)) for name in TABLE_KEYS}
+    writers = {name: (lambda path, name=name: publish_table(loaded(name), path)) for name in TABLE_KEYS}
     return _status(spark, write_tables(writers, target_root or shared_path(spark, "fundamentals_batched")))

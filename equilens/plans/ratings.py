@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from equilens.functions.text import INDEX_ALIAS
 from equilens.operators import fundamentals as fx
 from equilens.operators import forecast, prices, ratings
-from equilens.operators.html_pages import page_parts
+from equilens.plans.fundamentals import parsed_pages
 from equilens.sources.tables import read_table, table_path
 from equilens.sources.universe import scan_universe
 
@@ -23,7 +23,7 @@ def _updated_bars(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _pages(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     """The page of each listed stock, and the parsed pages."""
-    parts = page_parts(read_table(spark, source_dir, "stock_pages")).checkpoint(eager=True)
+    parts = parsed_pages(spark, source_dir)
     universe = scan_universe(spark, table_path(source_dir, "listings"))
     return fx.chosen_pages(fx.resolve_pages(universe, parts)), parts
 

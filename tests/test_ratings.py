@@ -57,7 +57,7 @@ def test_ratings_match_brute_force(spark, data_root, folder):
         assert tuple(found[stock]) == (stock, *[x if x is None else x / 100 for x in cents], strength, passes)
 
     parts = {r.load_seq: r for r in fundamentals._parts(spark, source).collect()}
-    chosen = {r.stock_name: r.load_seq for r in fundamentals._chosen(spark, source, fundamentals._parts_once(spark, source)).collect()}
+    chosen = {r.stock_name: r.load_seq for r in fundamentals._chosen(spark, source, fundamentals.parsed_pages(spark, source)).collect()}
     owned = {(r.StockName, r.Quarter): r.MutualFunds for r in fundamentals.ownership_table(spark, source).collect()}
     market = measures.get("NIFTY_50")
     rated = {r.stock_name: r for r in jobs.canslim_screen(spark, source).collect()}

@@ -8,7 +8,7 @@ from importlib import resources
 import pytest
 from pyspark.sql import functions as F
 
-from equilens.functions.calendar import week_of_year
+from equilens.functions.calendar import format_as_of, parse_as_of, week_of_year
 from equilens.operators import screens, weekly
 from equilens.plans import weekly as jobs
 from equilens.schemas import DAILY_PRICES
@@ -133,3 +133,10 @@ def test_screen_plan_combines_days_before_shuffling_and_shuffles_stock_once(spar
     assert plan.count("Exchange hashpartitioning") == 2
     assert plan.count("Exchange rangepartitioning") == 1
     assert "SortAggregate" not in plan
+
+
+def test_as_of_dates_read_back_as_the_dashboard_shows_them(spark):
+    dates = spark.createDataFrame([(dt.date(2022, 6, 5),), (dt.date(1999, 12, 31),), (None,)], "day date")
+    shown = dates.select("day", format_as_of("day").alias("shown"))
+    assert [r.shown for r in shown.collect()] == ["05/06/2022", "31/12/1999", None]
+    assert shown.where(~parse_as_of("shown").eqNullSafe(F.col("day"))).isEmpty()
