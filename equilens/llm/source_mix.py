@@ -112,11 +112,12 @@ def slot_schedule(targets: DataFrame) -> DataFrame:
     spark = targets.sparkSession
     point = F.col("id") * F.lit(GOLDEN) - F.floor(F.col("id") * F.lit(GOLDEN))
     points = spark.range(n_slots).select(F.col("id").alias("slot"), point.alias("point"))
-    hits = (
+    hits = staged(
         points.withColumn("cell", F.floor(F.col("point") * CELLS))
         .join(cells, "cell")
         .where("point >= low and point < high")
-        .select("slot", "source_no", F.floor(F.col("slot") / SLOT_PART).alias("part"))
+        .select("slot", "source_no", F.floor(F.col("slot") / SLOT_PART).alias("part")),
+        "mix-slots",
     )
     per_part = hits.groupBy("source_no", "part").agg(F.count(F.lit(1)).alias("n"))
     earlier = per_part.select("source_no", "part", _before("n", "part", by=["source_no"]).alias("part_rank"))
@@ -188,8 +189,9 @@ def mix_sources(
     )
     start = F.greatest(F.col("first"), F.col("block") * BLOCK_WORDS)
     stop = F.least(F.col("end"), (F.col("block") + 1) * BLOCK_WORDS, F.col("stop"))
+    schedule = staged(slot_schedule(targets), "mix-schedule")
     segments = (
-        pieces.join(slot_schedule(targets), ["source_no", "block"])
+        pieces.join(schedule, ["source_no", "block"])
         .where(stop > start)
         .select("slot", "row", (start - F.col("first")).alias("from_word"), (stop - F.col("first")).alias("to_word"))
     )
@@ -214,6 +216,7 @@ def mixed_documents(docs: DataFrame, key_col: str, text_col: str = "text", sourc
     """
     placed, segments = mix_sources(docs, key_col, text_col, source_col)
     starts = segments.where("from_word = 0").groupBy("row").agg(F.count(F.lit(1)).alias("times"))
-    times = placed.join(starts, "row").groupBy(F.col("id").alias(key_col)).agg(F.max("times").alias("times"))
-    again = F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))
-    return docs.join(times, key_col).select(*docs.columns, again.alias("_turn")).drop("_turn")
+    times = placed.join(starts, "row").groupBy(F.col("id").alias("key")).agg(F.max("times").alias("times"))
+    times = staged(times, "mix-times")
+    again = F.explode(F.sequence(F.lit(1), times["times"].cast("int")))
+    return docs.join(times, docs[key_col] == times["key"]).select(*[docs[c] for c in docs.columns], again.alias("_turn")).drop("_turn")

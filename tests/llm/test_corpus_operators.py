@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from equilens.llm import (
@@ -153,6 +154,15 @@ def test_mix_meets_targets(docs):
     assert sorted(map(tuple, rows)) == sorted(map(tuple, source_mix.taken_words(docs).collect()))
 
 
+def test_mixed_documents_keep_all_their_columns(docs):
+    # Names that the operator uses for columns of its own.
+    clashing = docs.withColumns({"times": F.lit("t"), "key": F.lit("k"), "size": F.col("doc_id")})
+    mixed = source_mix.mixed_documents(clashing, "doc_id")
+    assert mixed.columns == clashing.columns
+    found = mixed.collect()
+    assert found and {(r.times, r.key, r["size"] - r.doc_id) for r in found} == {("t", "k", 0)}
+
+
 def test_terms_that_disclose(spark):
     rows = [f"{w} Zanzibar z.r@mail.example {w}" for w in ("call", "yesterday", "new")] + ["nothing of Zanzibar here"]
     rows += [f"filler {i} q{i}@mail.example" for i in range(60)] + ["+49 30 1234567 4111 1111 1111 1111 10.0.0.256 1.2.3.4"]
