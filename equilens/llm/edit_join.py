@@ -1,17 +1,27 @@
 """Lines that are equal but for a few edits, across all documents.
 
-A tenth of the shorter line may differ, so a long line can have words changed.
+An edit inserts, deletes or replaces one symbol.  Lines that are short, or of few
+words, are compared letter by letter, and lines of some words word by word; a
+line can be both, and one way is enough.  How many edits are allowed depends
+on the shorter of two lines:
+
+=======  ===================================  ========================
+symbols  lines                                edits
+=======  ===================================  ========================
+letters  under 80 letters or under 8 words    1; 2 from 20, 3 from 30
+words    8 words or more                      1; 2 from 40, 3 from 60
+=======  ===================================  ========================
+
+Lines of fewer than 12 letters are only compared for equality: an edit makes
+another word of them.
 
 Two lines within ``edits`` edits of each other share a piece: cut one into
 ``edits + 1`` segments, and at least one segment appears unchanged in the other,
 near its own place.  So each line is stored under its segments, and looked up
 by those of its substrings that could be a segment of a line as long or a
-little shorter.  The number of those substrings grows with the cube of the
-edits, so lines from ``LONG`` characters on meet by anchors instead: the least
-hash of ``ANCHOR_CHARS`` characters in each window of a ``WINDOWS``-th of the
-line.  Two such lines meet if one window and its last anchor are unchanged,
-which a few changed places always leave; edits spread evenly over the whole
-line may not.  Pairs that meet are confirmed with a bit-parallel edit distance.
+little shorter.  No pair within the allowed edits is missed, wherever its edits
+are.  Lines that meet are first told apart by their profiles, where an edit
+changes two bits at most; the others are confirmed with a bit-parallel edit distance.
 
 Identical lines are merged first, so a line that a third of all documents share
 is joined once.
@@ -19,7 +29,8 @@ is joined once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,21 +38,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from equilens.llm.common import mapped, staged
+from equilens.llm.common import SPACES, mapped, staged
 from equilens.llm.dart_minhash import components
-from equilens.llm.text_arrays import mixed, prefix_sums, span_hashes
+from equilens.llm.text_arrays import mixed, prefix_sums, span_hashes, word_spans
 
-#: One edit is allowed for so many characters of the shorter line, and one at least.
-CHARS_PER_EDIT = 10
-#: Lines from this length on meet by anchors.
-LONG = 80
-ANCHOR_CHARS = 16
-WINDOWS = 12
-#: Shorter lines are only compared for equality: an edit makes another word of them.
+#: Lines with fewer letters are only compared for equality.
 MIN_CHARS = 12
+#: Lines from this length on are compared by words alone, if they have ``MIN_WORDS``.
+LONG = 80
+MIN_WORDS = 8
+#: One edit is allowed for so many symbols of the shorter line, but one at least and ``MAX_EDITS`` at most.
+CHARS_PER_EDIT = 10
+WORDS_PER_EDIT = 20
+MAX_EDITS = 3
+#: No line is as long.
+ENDLESS = 1 << 40
 
 
-def within(a: str, b: str, edits: int) -> bool:
+def within(a: Sequence, b: Sequence, edits: int) -> bool:
     """Whether ``a`` can be turned into ``b`` with at most ``edits`` insertions, deletions or substitutions."""
     if abs(len(a) - len(b)) > edits:
         return False
@@ -61,7 +75,7 @@ def within(a: str, b: str, edits: int) -> bool:
         a, b = b, a
     if not a:
         return len(b) <= edits
-    places: dict[str, int] = {}
+    places: dict[object, int] = {}
     for i, letter in enumerate(a):
         places[letter] = places.get(letter, 0) | 1 << i
     # Bit i of up (down): the distance grows (shrinks) from the first i letters of a to one more.
@@ -88,98 +102,99 @@ def _segment(length: np.ndarray, i: int, edits: int) -> tuple[np.ndarray, np.nda
     return start, short + (i >= edits + 1 - longer)
 
 
-@dataclass(frozen=True)
-class SegmentKeys:
-    """Emits (key, line, stored, null) rows: where a line is stored, and where it looks others up.
+def allowed_edits(size: int, per_edit: int) -> int:
+    """Edits that a line of so many symbols may be away from one that is as long or longer."""
+    return min(max(1, size // per_edit), MAX_EDITS)
 
-    Only lines of ``shortest`` to ``longest`` characters are stored.
-    """
 
-    edits: int
-    shortest: int = MIN_CHARS
-    longest: int = 1 << 31
+def size_classes(shortest: int, per_edit: int) -> list[tuple[int, int, int]]:
+    """(edits, least size, greatest size) of the lines with the same number of allowed edits."""
+    starts = [shortest, *(per_edit * n for n in range(2, MAX_EDITS + 1)), ENDLESS]
+    return [(n + 1, starts[n], starts[n + 1] - 1) for n in range(MAX_EDITS)]
 
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, 2048):
-                yield self.keys(batch.slice(first, 2048))
 
-    def keys(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        lines = batch.column("line").to_pylist()
-        size = np.array([len(x) for x in lines], dtype=np.int64)
-        begin = np.cumsum(size) - size
-        sums = prefix_sums(np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), dtype="<u4"))
-        ids = batch.column("line_id").to_numpy()
-        found: list[tuple[np.ndarray, np.ndarray, bool]] = []
-
-        def add(stored_length: np.ndarray, i: int, start: np.ndarray, length: np.ndarray, use: np.ndarray, stored: bool) -> None:
-            at = (begin + start)[use]
-            name = (stored_length[use] * (self.edits + 1) + i).astype(np.uint64)
-            found.append((mixed(span_hashes(sums, at, at + length[use]) + name).view(np.int64), ids[use], stored))
-
-        for i in range(self.edits + 1):
-            start, length = _segment(size, i, self.edits)
-            add(size, i, start, length, (size >= self.shortest) & (size <= self.longest), True)
-            for shorter in range(self.edits + 1):
-                other = size - shorter
-                start, length = _segment(other, i, self.edits)
+def segment_keys(
+    symbols: np.ndarray, size: np.ndarray, ids: np.ndarray, classes: list[tuple[int, int, int]]
+) -> Iterator[pa.RecordBatch]:
+    """The rows of ``SegmentKeys`` for lines of ``size`` symbols each, which follow each other in ``symbols``."""
+    begin = np.cumsum(size) - size
+    sums = prefix_sums(symbols)
+    bits = np.int32(1) << (mixed(symbols) % np.uint64(31)).astype(np.int32)
+    profiles = np.bitwise_xor.reduceat(bits, begin)
+    for edits, shortest, longest in classes:
+        own = np.flatnonzero((size >= shortest) & (size <= longest + edits))
+        for i in range(edits + 1):
+            for shorter in range(edits + 1):
+                other = size[own] - shorter
+                start, length = _segment(other, i, edits)
                 # What precedes and follows a segment can hold so many edits only.
-                low = max(-i, shorter - (self.edits - i))
-                high = min(i, shorter + (self.edits - i))
+                low = max(-i, shorter - (edits - i))
+                high = min(i, shorter + (edits - i))
                 for shift in range(low, high + 1):
                     at = start + shift
-                    add(other, i, at, length, (other >= self.shortest) & (other <= self.longest) & (at >= 0) & (at + length <= size), False)
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.concatenate([k for k, _, _ in found])),
-                pa.array(np.concatenate([n for _, n, _ in found])),
-                pa.array(np.concatenate([np.full(len(k), s) for k, _, s in found])),
-                pa.nulls(sum(len(k) for k, _, _ in found), pa.int32()),
-            ],
-            names=["key", "line_id", "stored", "size"],
-        )
-
-
-def allowed_edits(length: int) -> int:
-    """Edits that a line may be away from one that is as long or longer."""
-    return max(1, length // CHARS_PER_EDIT)
+                    use = (other >= shortest) & (other <= longest) & (at >= 0) & (at + length <= size[own])
+                    lines, first = own[use], (begin[own] + at)[use]
+                    name = (other * (edits + 1) + i)[use].astype(np.uint64)
+                    keys = mixed(span_hashes(sums, first, first + length[use]) + name).view(np.int64)
+                    stored = np.full(len(keys), shorter == 0 and shift == 0, dtype=np.int8)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys), pa.array(ids[lines]), pa.array(profiles[lines]), pa.array(stored)],
+                        names=["key", "line_id", "profile", "stored"],
+                    )
 
 
-def anchors(line: str) -> np.ndarray:
-    """The least hashes of the windows of a line; a longer window's are among a shorter one's."""
-    sums = prefix_sums(np.frombuffer(line.encode("utf-32-le", "surrogatepass"), dtype="<u4"))
-    start = np.arange(len(line) - ANCHOR_CHARS + 1)
-    hashes = mixed(span_hashes(sums, start, start + ANCHOR_CHARS))
-    return np.unique(np.lib.stride_tricks.sliding_window_view(hashes, len(line) // WINDOWS).min(axis=1)).view(np.int64)
+@dataclass(frozen=True)
+class SegmentKeys:
+    """Emits (key, line_id, profile, stored) rows: where a line looks others up, and is itself stored if ``stored`` is 1.
 
+    With ``edits``, all lines are compared by letters.
+    """
 
-@dataclass(frozen=True)
-class LineKeys:
-    """Emits the keys of ``SegmentKeys`` for short lines, by length, and the anchors of long ones with their ``size``; these have no ``stored``."""
+    edits: int | None = None
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes: dict[int, list[int]] = {}
-        for length in range(MIN_CHARS, LONG):
-            classes.setdefault(allowed_edits(length), []).append(length)
         for batch in batches:
-            for first in range(0, batch.num_rows, 2048):
-                part = batch.slice(first, 2048)
-                lines = part.column("line").to_pylist()
-                size = np.array([len(x) for x in lines])
-                for edits, lengths in classes.items():
-                    own = (size >= lengths[0]) & (size <= lengths[-1] + edits)
-                    if own.any():
-                        yield SegmentKeys(edits, lengths[0], lengths[-1]).keys(part.filter(pa.array(own)))
-                long = np.flatnonzero(size >= LONG)
-                if len(long):
-                    found = [anchors(lines[i]) for i in long]
-                    count = [len(x) for x in found]
-                    ids = np.repeat(part.column("line_id").to_numpy()[long], count)
-                    sizes = np.repeat(size[long].astype(np.int32), count)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(found)), pa.array(ids), pa.nulls(len(ids), pa.bool_()), pa.array(sizes)],
-                        names=["key", "line_id", "stored", "size"],
-                    )
+            for first in range(0, batch.num_rows, 4096):
+                part = batch.slice(first, 4096)
+                found = pa.Table.from_batches(list(self.keys(part)), NO_KEYS.schema).combine_chunks()
+                yield from found.to_batches()
+
+    def keys(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        lines = batch.column("line").to_pylist()
+        ids = batch.column("line_id").to_numpy()
+        letters = np.array([len(x) for x in lines], dtype=np.int64)
+        raw = [x.encode("utf-8", "surrogatepass") for x in lines]
+        data = np.frombuffer(b"\n".join(raw), dtype=np.uint8)
+        starts, ends = word_spans(data)
+        line_ends = np.cumsum([len(x) + 1 for x in raw])
+        words = np.diff(np.searchsorted(starts, line_ends), prepend=0)
+        by_letters = letters >= MIN_CHARS
+        if self.edits is None:
+            by_letters &= (letters < LONG) | (words < MIN_WORDS)
+            if (words >= MIN_WORDS).any():
+                some = words > 0
+                yield from segment_keys(
+                    span_hashes(prefix_sums(data), starts, ends), words[some], ids[some], size_classes(MIN_WORDS, WORDS_PER_EDIT)
+                )
+        if by_letters.any():
+            short = "".join(lines[i] for i in np.flatnonzero(by_letters)).encode("utf-32-le", "surrogatepass")
+            classes = [(self.edits, MIN_CHARS, ENDLESS)] if self.edits else size_classes(MIN_CHARS, CHARS_PER_EDIT)
+            yield from segment_keys(
+                np.frombuffer(short, dtype="<u4").astype(np.uint64), letters[by_letters], ids[by_letters], classes
+            )
+
+
+NO_KEYS = pa.table({"key": pa.array([], pa.int64()), "line_id": pa.array([], pa.int64()), "profile": pa.array([], pa.int32()), "stored": pa.array([], pa.int8())})
+
+
+def nearly_equal(a: str, b: str) -> bool:
+    """Whether two lines are within the edits allowed for their letters or for their words."""
+    words_a, words_b = ([w for w in re.split(SPACES, x) if w] for x in (a, b))
+    fewer = min(len(words_a), len(words_b))
+    if fewer >= MIN_WORDS and within(words_a, words_b, allowed_edits(fewer, WORDS_PER_EDIT)):
+        return True
+    by_letters = all(len(x) >= MIN_CHARS and (len(x) < LONG or len(w) < MIN_WORDS) for x, w in ((a, words_a), (b, words_b)))
+    return by_letters and within(a, b, allowed_edits(min(len(a), len(b)), CHARS_PER_EDIT))
 
 
 @dataclass(frozen=True)
@@ -189,23 +204,23 @@ class Verifier:
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = [
-                within(a, b, self.edits or allowed_edits(min(len(a), len(b))))
+                within(a, b, self.edits) if self.edits else nearly_equal(a, b)
                 for a, b in zip(batch.column("line_a").to_pylist(), batch.column("line_b").to_pylist(), strict=True)
             ]
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
 def similar_lines(lines: DataFrame, edits: int | None = None) -> DataFrame:
-    """Pairs (a, b) of different lines (line_id, line) within ``edits`` edits; without a number, ``allowed_edits``."""
-    keys = lines.transform(mapped, SegmentKeys(edits) if edits else LineKeys(), "key bigint, line_id bigint, stored boolean, size int")
-    stored = keys.where("stored or stored is null").select("key", F.col("line_id").alias("x"), F.col("size").alias("size_x"))
-    sought = keys.where("not stored or stored is null").select("key", F.col("line_id").alias("y"), F.col("size").alias("size_y"))
-    # Anchors of lines whose lengths alone differ by more than the allowed edits need no look.
-    near = F.abs(F.col("size_x") - F.col("size_y")) * CHARS_PER_EDIT <= F.least("size_x", "size_y")
-    segments = F.col("size_x").isNull() & F.col("size_y").isNull() & (F.col("x") != F.col("y"))
+    """Pairs (a, b) of different lines (line_id, line) that are ``nearly_equal``; with a number, within so many edits of letters."""
+    keys = lines.transform(mapped, SegmentKeys(edits), "key bigint, line_id bigint, profile int, stored tinyint").repartition("key")
+    x, y = keys.alias("x"), keys.alias("y")
+    # Both sides are the same rows, shuffled once; a pair of stored lines is taken in one order.
+    looked_up = (F.col("x.stored") > F.col("y.stored")) & (F.col("x.line_id") != F.col("y.line_id"))
+    both_stored = (F.col("x.stored") + F.col("y.stored") == 2) & (F.col("x.line_id") < F.col("y.line_id"))
+    alike = F.bit_count(F.col("x.profile").bitwiseXOR(F.col("y.profile"))) <= 2 * (edits or MAX_EDITS)
     pairs = staged(
-        stored.join(sought, "key").where(segments | ((F.col("x") < F.col("y")) & near))
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(),
+        x.join(y, F.col("x.key") == F.col("y.key")).where((looked_up | both_stored) & alike)
+        .select(F.least("x.line_id", "y.line_id").alias("a"), F.greatest("x.line_id", "y.line_id").alias("b")).distinct(),
         "line-pairs",
     )
     needed = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
@@ -222,25 +237,24 @@ def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Returns the document's id, ``line_no`` (from 0), ``class_id``, ``n_links``
     (different lines that ``similar_lines`` finds for this one) and ``kept``, true for
-    the first line of each class by document id and place.  Classes join lines
+    one line of each class, the first by document id and place.  Classes join lines
     that are linked directly or through others.  Null texts and blank lines
-    give no rows; documents with the same id are told apart by their text only
-    as far as their lines differ.
+    give no rows.  Of repeated documents, one keeps its lines.
     """
     split = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("line_no", "line"))
     split = split.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("line_id", F.xxhash64("line"))
-    places = staged(split.select("id", "line_no", "line_id"), "line-places")
+    places = staged(split.select("id", "line_no", "line_id", F.monotonically_increasing_id().alias("row")), "line-places")
     lines = staged(split.groupBy("line_id").agg(F.first("line").alias("line")), "lines")
     links = staged(similar_lines(lines, edits), "line-links")
     degrees = links.select(F.explode(F.array("a", "b")).alias("line_id")).groupBy("line_id").agg(F.count(F.lit(1)).alias("n_links"))
     classes = components(links).join(degrees.withColumnRenamed("line_id", "node"), "node").withColumnRenamed("node", "line_id")
     classed = staged(
         places.join(classes, "line_id", "left").select(
-            "id", "line_no", F.coalesce("class", "line_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+            "id", "line_no", "row", F.coalesce("class", "line_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
         ),
         "line-classes",
     )
-    first = classed.groupBy("class_id").agg(F.min(F.struct("id", "line_no")).alias("first"))
+    first = classed.groupBy("class_id").agg(F.min(F.struct("id", "line_no", "row")).alias("first"))
     return classed.join(first, "class_id").select(
-        F.col("id").alias(id_col), "line_no", "class_id", "n_links", (F.struct("id", "line_no") == F.col("first")).alias("kept")
+        F.col("id").alias(id_col), "line_no", "class_id", "n_links", (F.col("row") == F.col("first.row")).alias("kept")
     )

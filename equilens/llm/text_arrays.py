@@ -49,13 +49,18 @@ def utf8(text: pa.Scalar) -> np.ndarray:
     return np.frombuffer(buffer, dtype=np.uint8) if buffer is not None and buffer.size else np.zeros(0, np.uint8)
 
 
+def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text start and end, in order."""
+    inside = np.concatenate([[False], ~_SPACE[data], [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2]
+
+
 def word_hashes(data: np.ndarray) -> np.ndarray:
     """The hashes of the words of a text, in order."""
     if not len(data):
         return np.zeros(0, np.uint64)
-    inside = np.concatenate([[False], ~_SPACE[data], [False]])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    return span_hashes(prefix_sums(data), edges[::2], edges[1::2])
+    return span_hashes(prefix_sums(data), *word_spans(data))
 
 
 def shingles(words: np.ndarray, k: int) -> np.ndarray:

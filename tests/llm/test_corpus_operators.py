@@ -241,6 +241,38 @@ def test_long_lines_with_changed_words_are_linked(spark):
     assert {(r.a, r.b) for r in edit_join.similar_lines(frame).collect()} == {(i, i + 1) for i in range(0, len(rows), 3)}
 
 
+def test_line_links_equal_brute_force(spark):
+    rng = random.Random(9)
+    words = ["ab", "cde", "fghi", "é", "jk"]
+    rows = ["x" * 100, "x" * 97 + "yyy", "x" * 96 + "yyyy", "tiny", "tinz", "a b  c d e f g h", "a b c d e f g h", "a b c d e f g i"]
+    for n in (3, 7, 8, 9, 19, 20, 38, 39, 40, 41, 59, 60, 62, 130):
+        for _ in range(3):
+            line = [rng.choice(words) + str(rng.randint(0, 40)) for _ in range(n)]
+            rows.append(" ".join(line))
+            for edits in (1, 2, 3, 3, 4):  # anywhere, so often spread evenly
+                changed = list(line)
+                for _ in range(edits):
+                    i = rng.randrange(len(changed))
+                    changed[i : i + rng.randint(0, 1)] = rng.choice([[], ["new"], ["ab1"]])
+                    changed = changed or ["none"]
+                rows.append(" ".join(changed))
+            i = rng.randrange(len(rows[-1]))
+            rows.append(rows[-1][:i] + rng.choice(["", "q", " "]) + rows[-1][i + 1 :])
+    rows = sorted(set(rows))
+    frame = spark.createDataFrame(list(enumerate(rows)), "line_id bigint, line string")
+    expected = {(i, j) for i, a in enumerate(rows) for j, b in enumerate(rows) if i < j and edit_join.nearly_equal(a, b)}
+    assert len(expected) > 100
+    assert {(r.a, r.b) for r in edit_join.similar_lines(frame).collect()} == expected
+
+
+def test_one_line_of_a_class_is_kept(spark):
+    line = "one two three four five six seven eight nine"
+    rows = [(1, f"{line}\n\n{line}"), (1, f"{line}\n\n{line}"), (None, None), (2, line.replace("five", "5")), (3, "another line altogether")]
+    found = edit_join.line_classes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.line_no, r.n_links) for r in found) == [(1, 0, 1), (1, 0, 1), (1, 2, 1), (1, 2, 1), (2, 0, 1), (3, 0, 0)]
+    assert sorted((r.doc_id, r.line_no) for r in found if r.kept) == [(1, 0), (3, 0)]
+
+
 def test_evidence_settles_the_language(spark):
     rng = random.Random(3)
     word = {"de": "schen ung der", "en": "the ing and"}
