@@ -143,6 +143,21 @@ def segment_keys(
                     )
 
 
+def word_symbols(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of all lines, in order, and how many each line has."""
+    raw = [x.encode("utf-8", "surrogatepass") for x in lines]
+    data = np.frombuffer(b"\n".join(raw), dtype=np.uint8)
+    starts, ends = word_spans(data)
+    line_ends = np.cumsum([len(x) + 1 for x in raw])
+    return span_hashes(prefix_sums(data), starts, ends), np.diff(np.searchsorted(starts, line_ends), prepend=0)
+
+
+def letter_symbols(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all lines, in order, and how many each line has."""
+    points = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    return points.astype(np.uint64), np.array([len(x) for x in lines], dtype=np.int64)
+
+
 @dataclass(frozen=True)
 class SegmentKeys:
     """Emits (key, line_id, profile, stored) rows: where a line looks others up, and is itself stored if ``stored`` is 1.
@@ -163,25 +178,16 @@ class SegmentKeys:
         lines = batch.column("line").to_pylist()
         ids = batch.column("line_id").to_numpy()
         letters = np.array([len(x) for x in lines], dtype=np.int64)
-        raw = [x.encode("utf-8", "surrogatepass") for x in lines]
-        data = np.frombuffer(b"\n".join(raw), dtype=np.uint8)
-        starts, ends = word_spans(data)
-        line_ends = np.cumsum([len(x) + 1 for x in raw])
-        words = np.diff(np.searchsorted(starts, line_ends), prepend=0)
         by_letters = letters >= MIN_CHARS
         if self.edits is None:
+            symbols, words = word_symbols(lines)
             by_letters &= (letters < LONG) | (words < MIN_WORDS)
             if (words >= MIN_WORDS).any():
                 some = words > 0
-                yield from segment_keys(
-                    span_hashes(prefix_sums(data), starts, ends), words[some], ids[some], size_classes(MIN_WORDS, WORDS_PER_EDIT)
-                )
+                yield from segment_keys(symbols, words[some], ids[some], size_classes(MIN_WORDS, WORDS_PER_EDIT))
         if by_letters.any():
-            short = "".join(lines[i] for i in np.flatnonzero(by_letters)).encode("utf-32-le", "surrogatepass")
             classes = [(self.edits, MIN_CHARS, ENDLESS)] if self.edits else size_classes(MIN_CHARS, CHARS_PER_EDIT)
-            yield from segment_keys(
-                np.frombuffer(short, dtype="<u4").astype(np.uint64), letters[by_letters], ids[by_letters], classes
-            )
+            yield from segment_keys(*letter_symbols([lines[i] for i in np.flatnonzero(by_letters)]), ids[by_letters], classes)
 
 
 NO_KEYS = pa.table({"key": pa.array([], pa.int64()), "line_id": pa.array([], pa.int64()), "profile": pa.array([], pa.int32()), "stored": pa.array([], pa.int8())})
@@ -197,17 +203,84 @@ def nearly_equal(a: str, b: str) -> bool:
     return by_letters and within(a, b, allowed_edits(min(len(a), len(b)), CHARS_PER_EDIT))
 
 
+def distances(a: np.ndarray, size_a: np.ndarray, b: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """The edit distance of each line in ``a`` to the one at its place in ``b``, or more than ``MAX_EDITS`` if it is more.
+
+    The lines follow each other in ``a`` and ``b`` and have more than ``MAX_EDITS``
+    symbols.  All pairs advance together, one symbol of ``b`` at a time.  Each keeps
+    one column of the distance table in the highest bits of two integers, as
+    steps up and down.  The columns slide along the diagonal: what is further from it
+    than ``MAX_EDITS`` cannot matter.
+    """
+    found = np.full(len(size_a), MAX_EDITS + 1)
+    able = np.flatnonzero(np.abs(size_a - size_b) <= MAX_EDITS)
+    able = able[np.argsort(-size_b[able], kind="stable")]  # those that end first are last
+    if not len(able):
+        return found
+    from_a, from_b = (np.cumsum(size_a) - size_a)[able], (np.cumsum(size_b) - size_b)[able]
+    size_a, size_b = size_a[able], size_b[able]
+    band, one = 2 * MAX_EDITS + 1, np.uint64(1)
+    nearby = np.zeros((band, len(able)), dtype=np.uint64)  # symbols of a around the diagonal
+    known = np.zeros((band, len(able)), dtype=bool)
+    for i in range(MAX_EDITS):
+        nearby[i], known[i] = a[from_a + i], True
+    up = np.full(len(able), ((1 << MAX_EDITS + 1) - 1) << (63 - MAX_EDITS), dtype=np.uint64)
+    down = np.zeros(len(able), dtype=np.uint64)
+    distance = np.full(len(able), MAX_EDITS)
+    running = np.searchsorted(-size_b, -np.arange(size_b[0]), side="left")
+    for j, n in enumerate(running):
+        ahead = j + MAX_EDITS
+        known[ahead % band, :n] = ahead < size_a[:n]
+        nearby[ahead % band, :n] = a[np.minimum(from_a[:n] + ahead, len(a) - 1)]
+        places = one << (63 - (ahead - np.arange(band)) % band).astype(np.uint64)
+        equal = (nearby[:, :n] == b[from_b[:n] + j]) & known[:, :n]
+        equal = np.bitwise_or.reduce(np.where(equal, places[:, None], np.uint64(0)), axis=0)
+        u, d = up[:n], down[:n]
+        level = (((equal & u) + u) ^ u) | equal | d
+        grows, shrinks = d | ~(level | u), level & u
+        # Follow the lower edge of the band to the last symbol of a, then that symbol's row.
+        past = j - (size_a[:n] - MAX_EDITS)
+        row = (62 - np.maximum(past, 0)).astype(np.uint64)
+        along = ((grows >> row) & one).astype(np.int64) - ((shrinks >> row) & one).astype(np.int64)
+        distance[:n] += np.where(past < 0, 1 - (level >> np.uint64(63)).astype(np.int64), along)
+        up[:n] = shrinks | ~((level >> one) | grows)
+        down[:n] = (level >> one) & grows
+    found[able] = distance
+    return found
+
+
+def _picked(symbols: np.ndarray, size: np.ndarray, use: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return symbols[np.repeat(use, size)], size[use]
+
+
+def nearly_equal_pairs(a: list[str], b: list[str]) -> np.ndarray:
+    """``nearly_equal`` for many pairs at once."""
+    (symbols_a, words_a), (symbols_b, words_b) = word_symbols(a), word_symbols(b)
+    fewer = np.minimum(words_a, words_b)
+    near = fewer >= MIN_WORDS
+    allowed = np.clip(fewer[near] // WORDS_PER_EDIT, 1, MAX_EDITS)
+    near[near] = distances(*_picked(symbols_a, words_a, near), *_picked(symbols_b, words_b, near)) <= allowed
+    letters_a, letters_b = (np.array([len(x) for x in lines], dtype=np.int64) for lines in (a, b))
+    rest = ~near & (np.minimum(letters_a, letters_b) >= MIN_CHARS)
+    for letters, words in ((letters_a, words_a), (letters_b, words_b)):
+        rest &= (letters < LONG) | (words < MIN_WORDS)
+    some = np.flatnonzero(rest)
+    allowed = np.clip(np.minimum(letters_a, letters_b)[some] // CHARS_PER_EDIT, 1, MAX_EDITS)
+    near[some] = distances(*letter_symbols([a[i] for i in some]), *letter_symbols([b[i] for i in some])) <= allowed
+    return near
+
+
 @dataclass(frozen=True)
 class Verifier:
     edits: int | None = None
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = [
-                within(a, b, self.edits) if self.edits else nearly_equal(a, b)
-                for a, b in zip(batch.column("line_a").to_pylist(), batch.column("line_b").to_pylist(), strict=True)
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(near, pa.bool_()))
+            for first in range(0, batch.num_rows, 2048):
+                part = batch.slice(first, 2048)
+                a, b = part.column("line_a").to_pylist(), part.column("line_b").to_pylist()
+                near = [within(x, y, self.edits) for x, y in zip(a, b, strict=True)] if self.edits else nearly_equal_pairs(a, b)
+                yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b")], names=["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
 def similar_lines(lines: DataFrame, edits: int | None = None) -> DataFrame:

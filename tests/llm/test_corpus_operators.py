@@ -262,6 +262,8 @@ def test_line_links_equal_brute_force(spark):
     frame = spark.createDataFrame(list(enumerate(rows)), "line_id bigint, line string")
     expected = {(i, j) for i, a in enumerate(rows) for j, b in enumerate(rows) if i < j and edit_join.nearly_equal(a, b)}
     assert len(expected) > 100
+    pairs = [(a, b) for a in rows for b in rows]
+    assert edit_join.nearly_equal_pairs(*map(list, zip(*pairs, strict=True))).tolist() == [edit_join.nearly_equal(a, b) for a, b in pairs]
     assert {(r.a, r.b) for r in edit_join.similar_lines(frame).collect()} == expected
 
 
