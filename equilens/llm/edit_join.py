@@ -296,7 +296,8 @@ def similar_lines(lines: DataFrame, edits: int | None = None) -> DataFrame:
         .select(F.least("x.line_id", "y.line_id").alias("a"), F.greatest("x.line_id", "y.line_id").alias("b")).distinct(),
         "line-pairs",
     )
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    # Stored first, so that its size is known: texts are not shuffled for the sake of a few.
+    needed = staged(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "lines-in-pairs")
     texts = staged(lines.join(needed, "line_id", "left_semi"), "line-texts")
     return (
         pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a")), "a")
