@@ -51,6 +51,8 @@ MIN_WORDS = 8
 CHARS_PER_EDIT = 10
 WORDS_PER_EDIT = 20
 MAX_EDITS = 3
+#: Up to so many line ids (8 MB) are sent to all executors; more are joined by a shuffle of the texts.
+BROADCAST_LINES = 1_000_000
 #: No line is as long.
 ENDLESS = 1 << 40
 
@@ -296,8 +298,10 @@ def similar_lines(lines: DataFrame, edits: int | None = None) -> DataFrame:
         .select(F.least("x.line_id", "y.line_id").alias("a"), F.greatest("x.line_id", "y.line_id").alias("b")).distinct(),
         "line-pairs",
     )
-    # Stored first, so that its size is known: texts are not shuffled for the sake of a few.
+    # Texts are not shuffled for the sake of a few.
     needed = staged(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "lines-in-pairs")
+    if needed.count() <= BROADCAST_LINES:
+        needed = F.broadcast(needed)
     texts = staged(lines.join(needed, "line_id", "left_semi"), "line-texts")
     return (
         pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a")), "a")
