@@ -311,3 +311,39 @@ def test_empty_tables(spark, empty):
         token_blocks.read_token_index(spark, token_blocks.write_token_blocks(empty, shared_path(spark, "tokens"), file)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_documents_that_share_many_buckets_are_compared_once(spark, monkeypatch):
+    chance = random.Random(5)
+    bags = []
+    for node in range(60):
+        bag = list(range(1000 * (node % 12), 1000 * (node % 12) + 10))
+        if node % 3:
+            bag[chance.randrange(10)] = 100_000 + node  # near the unchanged ones, not each other
+        bags.append((node, np.array(sorted(bag), "<u4").tobytes(), [0] * (dart_minhash.SKETCH_BITS // 64)))
+    buckets = {b: chance.sample(range(60), 12) for b in range(40)}
+    members = [(b, 12, n) for b, nodes in buckets.items() for n in nodes]
+    compared, real = [], dart_minhash.mapped
+
+    def watched(df, function, schema):
+        compared.extend((r.a, r.b) for r in df.select("a", "b").collect())
+        return real(df, function, schema)
+
+    monkeypatch.setattr(dart_minhash, "mapped", watched)
+    found = dart_minhash.link_classes(
+        spark.createDataFrame(members, "bucket bigint, size bigint, node bigint"),
+        spark.createDataFrame(bags, "node bigint, bag binary, sketch array<bigint>"),
+    )
+    classes = {r["node"]: r["class"] for r in found.collect()}
+    assert len(compared) == len(set(compared)) > 100
+
+    expected = {n: n for nodes in buckets.values() for n in nodes}
+    sets = {n: set(np.frombuffer(bag, "<u4").tolist()) for n, bag, _ in bags}
+    links = [
+        (a, b) for nodes in buckets.values() for a in nodes for b in nodes
+        if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
+    ]
+    for _ in expected:
+        for a, b in links:
+            expected[a] = expected[b] = min(expected[a], expected[b])
+    assert classes == expected and len(set(expected.values())) < len(expected)
