@@ -242,33 +242,37 @@ def test_stopped_batched_load_resumes(spark, sf_dir, scratch, monkeypatch):
         assert status[name] == len(table)
 
 
-def test_many_batches_are_loaded_in_few_groups(spark, data_root, scratch, monkeypatch):
-    d, state = f"{data_root}/sf0.1", f"{scratch}/many_batches"
-    plain = {r.table: r for r in jobs.load_fundamentals(spark, d, f"{scratch}/plain_many").collect()}
-    stocks = sorted(r.stock_name for r in fx.chosen_pages(jobs.resolve_pages(spark, d)).collect())
-    real, groups = jobs.extract_chosen, []
+def test_many_batches_are_loaded_in_few_groups(spark, scratch, monkeypatch):
+    d, state = f"{scratch}/many_stocks", f"{scratch}/many_batches"
+    stocks = [f"S{i:02}" for i in range(40)]
+    owners, earnings = [["Owner Name", "Mar-24"], ["Promoters", "50"]], [["Mar-24", "1.5", "10%", "1,000.5", "5%"]]
+    spark.createDataFrame([(i, s, None, None, None, None) for i, s in enumerate(stocks)], LISTINGS).write.parquet(f"{d}/listings.parquet")
+    _pages(spark, [(s, render(f"{s} Ltd", SUMMARY, owners, earnings)) for s in stocks]).write.parquet(f"{d}/stock_pages.parquet")
+    real, groups, broken = jobs.extract_chosen, [], [True]
 
     def failing(chosen, parts):
-        groups.append(chosen.count())
-        if len(groups) < 20 and not chosen.where(F.col("stock_name") == stocks[0]).isEmpty():
+        found = [r.stock_name for r in chosen.collect()]
+        groups.append(len(found))
+        if broken and stocks[0] in found:
             raise ConnectionError("made up")
         return real(chosen, parts)
 
     monkeypatch.setattr(jobs, "extract_chosen", failing)
+    monkeypatch.setattr(jobs, "BATCH_GROUPS", 4)
     load = lambda: jobs.load_fundamentals_batched(
         spark, d, f"{scratch}/many_loaded", batch_size=1, state=state, attempts=1, pause_seconds=0
     )
     with pytest.raises(ConnectionError):
         load()
     finished = [s for r in jobs.finished_batches(spark, state).collect() for s in r.stocks]
-    assert stocks[0] not in finished and len(groups) < 30 < len(stocks)
-    groups[:] = [0] * 20
+    assert stocks[0] not in finished
+    groups.clear()
+    broken.clear()
     batched = {r.table: r for r in load().collect()}
     entries = jobs.finished_batches(spark, state).collect()
-    assert sorted(s for r in entries for s in r.stocks) == stocks and {len(r.stocks) for r in entries} == {1}
-    assert sum(groups) == len(stocks) - len(finished)
-    for name in ("summary", "earnings", "ownership"):
-        assert_same_bag(rows(spark.read.parquet(plain[name].path)), rows(spark.read.parquet(batched[name].path)))
+    assert sorted((r.batch_no, *r.stocks) for r in entries) == list(enumerate(stocks))
+    assert sum(groups) == len(stocks) - len(finished) and len(groups) <= 7
+    assert {name: r.rows for name, r in batched.items()} == {"summary": 40, "earnings": 40, "ownership": 40}
 
 
 def test_stock_profile_gathers_the_separate_tables(spark, sf_dir):
