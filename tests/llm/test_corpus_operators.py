@@ -142,6 +142,26 @@ def test_token_blocks_round_trip(spark, docs, texts):
     assert len(token_blocks.read_document_ids(spark, path, 1)) == 2
 
 
+def test_documents_are_encoded_in_small_batches(spark, monkeypatch):
+    limit, name, real = token_blocks.BATCH_DOCS, "spark.sql.execution.arrow.maxRecordsPerBatch", token_blocks.mapped
+
+    def watched(df, function, schema):
+        def checked(batches):
+            for batch in batches:
+                assert batch.num_rows <= limit
+                yield batch
+
+        return real(df, lambda batches: function(checked(batches)), schema)
+
+    monkeypatch.setattr(token_blocks, "mapped", watched)
+    before = spark.conf.get(name)
+    docs = spark.range(16 * limit).selectExpr("id AS doc_id", "concat('text ', id) AS text").coalesce(1)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = token_blocks.write_token_blocks(docs, shared_path(spark, "tokens"), file)
+    assert token_blocks.read_token_index(spark, path).count() == 16 * limit
+    assert spark.conf.get(name) == before
+
+
 def test_mix_meets_targets(docs):
     rows = source_mix.taken_words(docs).collect()
     total = sum(r["size"] for r in rows)
